@@ -60,7 +60,7 @@ def episode_envelope(
     keys = list(keys)
     rows = with_touched(df)
     payload = [c for c in columns if c not in (start, end)]
-    spec = [("touched", "asc", "first"), ("touched", "desc", "last")]
+    spec = [("touched", "desc", "first")]
     key = order_key(rows, spec + [(c, "asc", "last") for c in columns])
     merged = rows.groupBy(*keys, group).agg(
         F.min(start).alias(start),

@@ -37,8 +37,7 @@ COMBINED_COLUMNS = [*EPISODE_COLUMNS, "touched", "rank", "group_id"]
 # touched (a row without stamps first), then latest start; then the other columns.
 SURVIVOR_ORDER = [
     ("rank", "desc", "last"),
-    ("touched", "asc", "first"),
-    ("touched", "desc", "last"),
+    ("touched", "desc", "first"),
     ("from_date", "desc", "last"),
 ]
 

@@ -21,6 +21,7 @@ from timeweave.operators.quality import QUARANTINE_SCHEMA, record_map
 from timeweave.plans.episodes import EPISODE_KEY, merge_episodes
 from timeweave.plans.transplants import HARMONIZED_COLUMNS, TRANSPLANT_KEY, chain_national_transplants, earliest_in_chain
 from timeweave.schemas import EPISODE_SCHEMA, SOURCE_SCHEMAS
+from timeweave.sinks.audit import new_run_dir
 from timeweave.sinks.versioned import BatchStore, commit_version, read_latest
 from timeweave.sources import extracts
 from timeweave.sources.lookups import modality_code_lookup, satellite_lookup, unit_id_lookup
@@ -164,7 +165,12 @@ def validate_feed_stream(spark: SparkSession, stream: DataFrame, root: str) -> D
 
 
 def _stream_root(spark: SparkSession, base: str, name: str) -> str:
-    return f"{dataset_root(spark, base)}/streams/{name}"
+    """A new stream run folder: each call streams the whole source from its start.
+
+    Resuming an interrupted stream is done by calling the ``*_stream`` functions again
+    with the same root, which restarts from that root's checkpoint.
+    """
+    return new_run_dir(f"{dataset_root(spark, base)}/streams/{name}")
 
 
 def streaming_feed_merge(spark: SparkSession, base: str) -> DataFrame:
