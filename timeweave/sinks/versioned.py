@@ -101,7 +101,7 @@ def commit_version(spark: SparkSession, root: str, frame: DataFrame, fingerprint
         name = f"version-{number:08d}-{fingerprint}-attempt-{attempt}"
     path = f"{root.rstrip('/')}/{name}"
     frame.write.mode("errorifexists").parquet(path)
-    return Version(number, fingerprint, path, True)
+    return next(v for v in list_versions(spark, root) if v.path.rstrip("/").endswith("/" + name))
 
 
 def deterministic_id(*columns: Column) -> Column:
