@@ -48,9 +48,10 @@ def range_runs(
     end: str = "to_date",
     days: int = 5,
     head: Sequence[str] | None = None,
+    aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per distinct ``(keys, start, end)`` with the clustering state of the
-    first such row in the clustering order.
+    first such row in the clustering order, plus the aggregates ``aggs`` over the run.
 
     Orders within a key: the first by start ascending then end descending, nulls first
     in both; the second by end ascending nulls last, ties by the first. ``_pf`` is the
@@ -64,10 +65,10 @@ def range_runs(
     the run, which identifies its first row.
     """
     keys = list(keys)
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    run_aggs = [F.count(F.lit(1)).alias("_n"), *aggs]
     if head:
-        aggs.append(F.min(F.struct(*[F.col(c) for c in head])).alias("_head"))
-    runs = df.groupBy(*keys, start, end).agg(*aggs)
+        run_aggs.append(F.min(F.struct(*[F.col(c) for c in head])).alias("_head"))
+    runs = df.groupBy(*keys, start, end).agg(*run_aggs)
 
     by_start = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), F.col(end).desc_nulls_first())
     by_end = Window.partitionBy(*keys).orderBy(F.col(end).asc_nulls_last(), F.col(start).asc_nulls_first())
@@ -188,6 +189,25 @@ def cluster_ranges_textbook(
     return null_safe_join(rows, runs.select(*keys, start, end, out), [*keys, start, end])
 
 
+def event_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    date: str = "date",
+    days: int = 5,
+    aggs: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per distinct dated ``(keys, date)`` with its chain number ``_gid`` and the
+    aggregates ``aggs`` over its rows. Rows without a date are not included."""
+    keys = list(keys)
+    runs = df.where(F.col(date).isNotNull()).groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"), *aggs)
+    order = Window.partitionBy(*keys).orderBy(F.col(date).asc())
+    prev = F.lag(date).over(order)
+    flag = F.when(prev.isNull(), 0).when(F.datediff(F.col(date), prev) > days, 1).otherwise(0)
+    runs = runs.withColumn("_flag", flag)
+    runs = runs.withColumn("_gid", F.sum("_flag").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
+    return runs.drop("_flag")
+
+
 def cluster_events(
     df: DataFrame,
     keys: Sequence[str],
@@ -205,14 +225,9 @@ def cluster_events(
     keys = list(keys)
     tie = list(tie or [c for c in df.columns if c not in (*keys, date)])
     dated_rows = df.where(F.col(date).isNotNull())
-    runs = dated_rows.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.partitionBy(*keys).orderBy(F.col(date).asc())
-    prev = F.lag(date).over(order)
-    flag = F.when(prev.isNull(), 0).when(F.datediff(F.col(date), prev) > days, 1).otherwise(0)
-    runs = runs.withColumn("_flag", flag)
-    runs = runs.withColumn("_gid", F.sum("_flag").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = event_runs(df, keys, date, days)
     dated = null_safe_join(dated_rows, runs.select(*keys, date, "_gid"), [*keys, date])
-    dated = dated.withColumn(out, F.col("_gid").cast("bigint")).drop("_gid")
+    dated = dated.withColumnRenamed("_gid", out)
 
     next_free = runs.groupBy(*keys).agg((F.max("_gid") + 1).alias("_base"))
     undated = null_safe_join(df.where(F.col(date).isNull()), next_free, keys, "left")

@@ -24,7 +24,7 @@ from timeweave.operators.changes import episode_changes
 from timeweave.operators.clustering import cluster_ranges
 from timeweave.operators.harmonize import harmonize_feed_episodes, harmonize_national_episodes
 from timeweave.operators.identity import identity_crosswalk
-from timeweave.operators.survivorship import episode_envelope, pick_survivor, with_rank, with_touched
+from timeweave.operators.survivorship import envelope_by_runs, pick_survivor, survivors_by_runs, with_rank, with_touched
 from timeweave.schemas import DEFAULT_TOLERANCE_DAYS, EPISODE_COLUMNS
 from timeweave.sources import extracts
 from timeweave.sources.lookups import modality_code_lookup, satellite_lookup, unit_id_lookup
@@ -43,21 +43,28 @@ SURVIVOR_ORDER = [
 
 
 def merge_episodes(harmonized: DataFrame, keys=EPISODE_KEY, days: int = DEFAULT_TOLERANCE_DAYS) -> DataFrame:
-    """Collapse each cluster of one source's episodes into its envelope row."""
-    clustered = cluster_ranges(harmonized, keys, days=days, tie=EPISODE_COLUMNS, undated=False)
-    merged = episode_envelope(clustered, keys, EPISODE_COLUMNS)
+    """Collapse each cluster of one source's episodes into its envelope row.
+
+    Every start must be present (the extracts reject rows without one).
+    """
+    merged = envelope_by_runs(harmonized, keys, EPISODE_COLUMNS, days)
     return merged.withColumn("id", F.lit(None).cast("string")).select(*EPISODE_COLUMNS)
 
 
+def stack_sources(target: DataFrame, feed: DataFrame, national: DataFrame) -> DataFrame:
+    """The three sources' rows in one frame with ``touched`` and ``rank``."""
+    stacked = target.select(*EPISODE_COLUMNS).unionByName(feed.select(*EPISODE_COLUMNS)).unionByName(
+        national.select(*EPISODE_COLUMNS)
+    )
+    return with_rank(with_touched(stacked))
+
+
 def combine_sources(target: DataFrame, feed: DataFrame, national: DataFrame, days: int = DEFAULT_TOLERANCE_DAYS) -> DataFrame:
     """Stack the three sources and cluster them together per (patient, modality).
 
     Every row is kept, with ``touched``, ``rank`` and the cross-source ``group_id``.
     """
-    stacked = target.select(*EPISODE_COLUMNS).unionByName(feed.select(*EPISODE_COLUMNS)).unionByName(
-        national.select(*EPISODE_COLUMNS)
-    )
-    ranked = with_rank(with_touched(stacked))
+    ranked = stack_sources(target, feed, national)
     clustered = cluster_ranges(ranked, EPISODE_KEY, days=days, tie=["rank", *EPISODE_COLUMNS], undated=False)
     return clustered.select(*COMBINED_COLUMNS)
 
@@ -67,6 +74,15 @@ def episode_survivors(combined: DataFrame) -> DataFrame:
     return pick_survivor(combined, EPISODE_KEY, EPISODE_COLUMNS, SURVIVOR_ORDER)
 
 
+def survivors_of_sources(
+    target: DataFrame, feed: DataFrame, national: DataFrame, days: int = DEFAULT_TOLERANCE_DAYS, keep_group: bool = False
+) -> DataFrame:
+    """``episode_survivors`` of ``combine_sources`` computed from the stacked rows
+    directly: picks are combined per distinct range, then per cluster."""
+    ranked = stack_sources(target, feed, national)
+    return survivors_by_runs(ranked, EPISODE_KEY, EPISODE_COLUMNS, SURVIVOR_ORDER, days, keep_group=keep_group)
+
+
 @dataclass
 class EpisodeJob:
     """All stages of one episode reconciliation run over ``tables``.
@@ -151,7 +167,7 @@ class EpisodeJob:
 
     @cached_property
     def survivors(self) -> DataFrame:
-        return episode_survivors(self.combined)
+        return survivors_of_sources(self.target_extract, self.feed_merged, self.national_merged, self.days)
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -17,7 +17,7 @@ from timeweave.operators.changes import transplant_changes
 from timeweave.operators.clustering import cluster_events
 from timeweave.operators.harmonize import harmonize_national_transplants
 from timeweave.operators.identity import identity_crosswalk
-from timeweave.operators.survivorship import first_in_group, pick_survivor, with_rank
+from timeweave.operators.survivorship import events_by_runs, first_in_group, with_rank
 from timeweave.schemas import DEFAULT_TOLERANCE_DAYS, TRANSPLANT_COLUMNS
 from timeweave.sources import extracts
 from timeweave.sources.lookups import unit_id_lookup
@@ -52,16 +52,21 @@ def earliest_in_chain(clustered: DataFrame) -> DataFrame:
     ).select(*EARLIEST_COLUMNS)
 
 
+def earliest_national_records(harmonized: DataFrame, days: int = DEFAULT_TOLERANCE_DAYS) -> DataFrame:
+    """``earliest_in_chain`` of ``chain_national_transplants`` without the row-level
+    chain numbers: picks are combined per distinct date, then per chain."""
+    rows = harmonized.select(*EARLIEST_COLUMNS)
+    return events_by_runs(rows, TRANSPLANT_KEY, EARLIEST_COLUMNS, [("date", "asc", "last")], "date", days)
+
+
 def transplant_survivors(target: DataFrame, national: DataFrame, days: int = DEFAULT_TOLERANCE_DAYS) -> DataFrame:
     """One transplant per cross-source chain: the most trusted record, inheriting the
     first stored id. Ties by earlier date, then the other columns; no recency term."""
     stacked = target.select(*TRANSPLANT_COLUMNS).unionByName(national.select(*EARLIEST_COLUMNS), allowMissingColumns=True)
-    tie = [c for c in EARLIEST_COLUMNS if c not in (*TRANSPLANT_KEY, "date")]
-    chained = cluster_events(with_rank(stacked), TRANSPLANT_KEY, "date", days, tie=["rank", *tie])
     order = [("rank", "desc", "last"), ("date", "asc", "last")]
-    return pick_survivor(chained, TRANSPLANT_KEY, [*TRANSPLANT_COLUMNS, "transplant_group_id"], order).select(
-        *TRANSPLANT_COLUMNS
-    )
+    columns = [*EARLIEST_COLUMNS, "rank"]
+    picked = events_by_runs(with_rank(stacked), TRANSPLANT_KEY, columns, order, "date", days, id_col="id")
+    return picked.select(*TRANSPLANT_COLUMNS)
 
 
 @dataclass
@@ -109,7 +114,7 @@ class TransplantJob:
 
     @cached_property
     def national_merged(self) -> DataFrame:
-        return earliest_in_chain(self.national_clustered)
+        return earliest_national_records(self.national_harmonized, self.days)
 
     @cached_property
     def survivors(self) -> DataFrame:
