@@ -454,3 +454,12 @@ def stage_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs").manifest
 
 
+
+
+def probabilistic_identity_match(spark: SparkSession, base: str) -> DataFrame:
+    """National registrations linked to target patients by a learned match score over
+    their numbers, allowing missing numbers and one-keystroke typos."""
+    from timeweave.operators.matching import probabilistic_identity_match as match
+
+    t = Tables(spark, base)
+    return match(t.target_numbers, t.feed_numbers, t.national_patients)
