@@ -463,3 +463,24 @@ def probabilistic_identity_match(spark: SparkSession, base: str) -> DataFrame:
 
     t = Tables(spark, base)
     return match(t.target_numbers, t.feed_numbers, t.national_patients)
+
+
+def suggest_code_mappings(spark: SparkSession, base: str) -> DataFrame:
+    """Target modality suggested for each registry code used by feed and national
+    episodes, learned from clusters where a stored episode covers the same time."""
+    from timeweave.operators.code_suggestions import suggest_code_mappings as suggest
+    from timeweave.operators.identity import person_lookup
+
+    t = Tables(spark, base)
+    job = EpisodeJob(t)
+    parts = []
+    for source, extract, by in (("feed", job.feed_extract, "feed_id"), ("national", job.national_extract, "national_id")):
+        people = person_lookup(job.crosswalk, by).withColumnRenamed(by, "_person")
+        rows = extract.join(people, extract[by] == people["_person"], "inner")
+        parts.append(rows.select(
+            F.col("target_patient_id").alias("patient_id"), F.lit(source).alias("source"),
+            F.col("modality_code").alias("registry_code"), "from_date", "to_date",
+        ))
+    coded = parts[0].unionByName(parts[1])
+    target = job.target_extract.select("patient_id", "modality", "from_date", "to_date")
+    return suggest(target, coded, t.code_maps)
