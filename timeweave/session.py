@@ -26,6 +26,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     }
     if shuffle_partitions is not None:
