@@ -26,6 +26,7 @@ from timeweave.operators.harmonize import harmonize_feed_episodes, harmonize_nat
 from timeweave.operators.identity import identity_crosswalk
 from timeweave.operators.survivorship import envelope_by_runs, pick_survivor, survivors_by_runs, with_rank, with_touched
 from timeweave.schemas import DEFAULT_TOLERANCE_DAYS, EPISODE_COLUMNS
+from timeweave.session import computed_once
 from timeweave.sources import extracts
 from timeweave.sources.lookups import modality_code_lookup, satellite_lookup, unit_id_lookup
 from timeweave.sources.tables import Tables
@@ -101,7 +102,7 @@ class EpisodeJob:
         if self.crosswalk_df is not None:
             return self.crosswalk_df
         t = self.tables
-        return identity_crosswalk(t.target_numbers, t.target_people, t.feed_numbers, t.national_patients)
+        return computed_once(identity_crosswalk(t.target_numbers, t.target_people, t.feed_numbers, t.national_patients))
 
     @cached_property
     def modality_codes(self) -> DataFrame:

@@ -19,6 +19,7 @@ from timeweave.operators.harmonize import harmonize_national_transplants
 from timeweave.operators.identity import identity_crosswalk
 from timeweave.operators.survivorship import events_by_runs, first_in_group, with_rank
 from timeweave.schemas import DEFAULT_TOLERANCE_DAYS, TRANSPLANT_COLUMNS
+from timeweave.session import computed_once
 from timeweave.sources import extracts
 from timeweave.sources.lookups import unit_id_lookup
 from timeweave.sources.tables import Tables
@@ -82,7 +83,7 @@ class TransplantJob:
         if self.crosswalk_df is not None:
             return self.crosswalk_df
         t = self.tables
-        return identity_crosswalk(t.target_numbers, t.target_people, t.feed_numbers, t.national_patients)
+        return computed_once(identity_crosswalk(t.target_numbers, t.target_people, t.feed_numbers, t.national_patients))
 
     @cached_property
     def _target(self):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -28,6 +28,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -53,3 +54,22 @@ def work_dir(spark: SparkSession) -> str:
             "(a folder every executor can reach) before running jobs that write."
         )
     return value.rstrip("/")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared work folder.
+
+    A stage that several later stages read (the identity crosswalk feeds both extracts
+    and both translations) would otherwise be recomputed, scans and joins included,
+    once per reader. A reliable checkpoint writes it once to the folder named by
+    ``spark.checkpoint.dir`` and cuts its lineage, so a lost executor costs a re-read,
+    not a recomputation. Without a shared folder the plan is returned unchanged and
+    Catalyst plans every reader on its own.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
