@@ -4,7 +4,8 @@ Connected components by iterated minimum-label propagation over an edge table. T
 national registrations that share a number are linked through a hub node for that
 number (a star), never by emitting every pair of registrations that share it. Each
 round is a join plus a partial aggregate, so a hub with a huge degree is combined per
-task before the shuffle. Lineage is cut every round with a reliable checkpoint (to the
+task before the shuffle, followed by a pointer jump (each node takes its label's label)
+so that long chains converge in a logarithmic number of rounds. Lineage is cut every round with a reliable checkpoint (to the
 session's checkpoint folder), so a lost executor recomputes at most one round.
 """
 
@@ -49,6 +50,20 @@ def _edges(crosswalk: DataFrame, national_patients: DataFrame) -> tuple[DataFram
     return nodes, both_ways
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each node's label by its label's label.
+
+    A label is a node of the same component that is not larger than the node, so its
+    own label is a valid, smaller-or-equal label too. Jumping after every propagation
+    round roughly doubles how far a label travels along a chain per round. Without it,
+    a chain of n links needs n rounds; with it, about log n. Every label is also a node,
+    so the join finds one row per label.
+    """
+    targets = labels.select(F.col("node").alias("_via"), F.col("label").alias("_jumped"))
+    joined = labels.join(targets, labels["label"] == targets["_via"], "left")
+    return joined.select("node", F.least(F.col("label"), F.coalesce(F.col("_jumped"), F.col("label"))).alias("label"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component``: the smallest label reachable from each node.
 
@@ -60,7 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         offers = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        best = best.checkpoint()
+        best = _jump(best).checkpoint()
         changed = best.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         if changed.limit(1).count() == 0:
             labels = best
