@@ -53,12 +53,21 @@ def episode_length_quantiles(target_episodes: DataFrame, accuracy: int = 10_000)
     )
 
 
-def patients_per_unit(feed_treatments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per feed unit and calendar year (HyperLogLog++)."""
+def patients_per_unit(feed_treatments: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct patients per feed unit and calendar year.
+
+    Each (unit, year) keeps a DataSketches HLL sketch of ``2**lg_config_k`` buckets,
+    merged partially across tasks like any aggregate. Small groups are held as exact
+    lists of hashed ids, so they count exactly. Large groups have a relative standard
+    error of about ``1.04 / sqrt(2**lg_config_k)`` (0.8% at the default). Spark's
+    HyperLogLog++ is not used here: in small groups, ids that share a register are
+    lost, an error of several percent.
+    """
     rows = feed_treatments.where(F.col("fromtime").isNotNull())
-    return rows.groupBy(
+    sketches = rows.groupBy(
         F.col("healthcarefacilitycode").alias("unit_code"), F.year("fromtime").alias("year")
-    ).agg(F.approx_count_distinct("pid", rsd).cast("double").alias("patients"))
+    ).agg(F.hll_sketch_agg("pid", lg_config_k).alias("_sketch"))
+    return sketches.select("unit_code", "year", F.hll_sketch_estimate("_sketch").cast("double").alias("patients"))
 
 
 def late_feed_arrivals(feed_treatments: DataFrame, lag_days: int = 365) -> DataFrame:
