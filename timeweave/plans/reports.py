@@ -235,14 +235,47 @@ def role_condition(role: str):
     return F.col("id").isNull() & (F.col("source_type") == label)
 
 
-def episode_comparison(combined: DataFrame, roles=("target", "feed", "national")) -> DataFrame:
+COMPARISON_NEW_COLUMNS = ["new_from_date", "new_to_date", "new_source_type"]
+
+
+def blank_repeated_new_values(report: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the ``new_*`` values on the first row of each ``keys`` group only.
+
+    Rows are ordered by ``old_from_date``, then ``old_to_date`` (nulls first), then
+    ``new_from_date`` and the remaining columns. A window per group would put a whole
+    group into one task, so identical rows are first collapsed to one row with a copy
+    count, each group's first row is found with a partial aggregate, and the copies
+    are expanded again: one copy of the first row keeps its values and every other row
+    shows nulls.
+    """
+    columns = report.columns
+    counted = report.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    first = ["old_from_date", "old_to_date", "new_from_date"]
+    rest = [c for c in columns if c not in (*keys, *first)]
+    order = order_key(counted, [(c, "asc", "first") for c in [*first, *rest]])
+    counted = counted.withColumn("_order", order)
+    heads = counted.groupBy(*keys).agg(F.min("_order").alias("_head"))
+    rows = null_safe_join(counted, heads, keys)
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    shown = (F.col("_order") == F.col("_head")) & (F.col("_copy") == 1)
+    rows = rows.select(
+        *[F.when(shown, F.col(c)).alias(c) if c in COMPARISON_NEW_COLUMNS else F.col(c) for c in columns]
+    )
+    return rows
+
+
+def episode_comparison(
+    combined: DataFrame, roles=("target", "feed", "national"), blank_repeats: bool = True
+) -> DataFrame:
     """Audit table: each source's reduced rows next to the survivor of their cluster.
 
     For each role, its reduced rows (as they entered the cross-source clustering) are
     shown with the survivor of the cluster they fell into; survivors of clusters the
     role did not contribute to appear once with empty ``old_*`` columns. Rows are
     aligned by cluster, so the table grows with the rows compared, never with their
-    pairs within a (patient, modality) key.
+    pairs within a (patient, modality) key. With ``blank_repeats`` each survivor's
+    ``new_*`` values show once per role, on the first row of its cluster, as in a
+    printed review sheet.
     """
     survivor_rows = survivors_with_group(combined).select(
         *EPISODE_KEY,
@@ -271,7 +304,8 @@ def episode_comparison(combined: DataFrame, roles=("target", "feed", "national")
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
+    if blank_repeats:
+        result = blank_repeated_new_values(result, ["role", *EPISODE_KEY, "group_id"])
     return result.select(
-        "role", *EPISODE_KEY, "old_from_date", "old_to_date", "old_source_type",
-        "new_from_date", "new_to_date", "new_source_type",
+        "role", *EPISODE_KEY, "old_from_date", "old_to_date", "old_source_type", *COMPARISON_NEW_COLUMNS,
     )
