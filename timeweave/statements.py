@@ -195,6 +195,47 @@ transplant_extract AS (
 EXTRACT_NATIONAL_TRANSPLANTS = f"WITH {_CROSSWALK}, {_NATIONAL_TRANSPLANT_EXTRACT} SELECT * FROM transplant_extract"
 
 
+def _record(columns: str) -> str:
+    names = [c.strip() for c in columns.split(",")]
+    keys = ", ".join(f"'{c}'" for c in names)
+    values = ", ".join(f"CAST({c} AS VARCHAR)" for c in names)
+    return f"MAP([{keys}], [{values}])"
+
+
+_TARGET_EPISODE_FIELDS = (
+    "id, patient_id, source_group_id, source_type, from_date, to_date, modality, created_date, modified_date"
+)
+_FEED_TREATMENT_FIELDS = (
+    "id, pid, healthcarefacilitycode, fromtime, totime, admitreasoncode, creation_date, update_date, feed_id"
+)
+_NATIONAL_TREATMENT_FIELDS = "rr_no, treatment_centre, treatment_modality, date_start, date_end"
+_TARGET_TRANSPLANT_FIELDS = "id, patient_id, modality, date, date_of_failure, source_group_id, source_type"
+
+QUARANTINE_REJECTED_ROWS = f"""
+WITH {_CROSSWALK},
+feed_person AS (SELECT pid, min(ukrdcid) AS feed_id FROM feed_numbers WHERE ukrdcid IS NOT NULL GROUP BY pid),
+feed_rows AS (
+  SELECT t.*, p.feed_id FROM feed_treatments t JOIN feed_person p ON t.pid = p.pid
+  WHERE p.feed_id IN (SELECT feed_id FROM crosswalk WHERE feed_id IS NOT NULL)
+)
+SELECT 'target_episodes' AS source_table,
+  CASE WHEN from_date IS NULL THEN 'start_null' ELSE 'label_unknown' END AS reason,
+  {_record(_TARGET_EPISODE_FIELDS)} AS record
+FROM target_episodes WHERE from_date IS NULL OR source_type IS NULL OR source_type NOT IN {LABELS}
+UNION ALL
+SELECT 'feed_treatments', 'start_null', {_record(_FEED_TREATMENT_FIELDS)}
+FROM feed_rows WHERE fromtime IS NULL
+UNION ALL
+SELECT 'national_treatments', 'start_null', {_record(_NATIONAL_TREATMENT_FIELDS)}
+FROM national_treatments
+WHERE date_start IS NULL AND rr_no IN (SELECT national_id FROM crosswalk WHERE national_id IS NOT NULL)
+UNION ALL
+SELECT 'target_transplants', CASE WHEN patient_id IS NULL THEN 'patient_null' ELSE 'label_unknown' END,
+  {_record(_TARGET_TRANSPLANT_FIELDS)}
+FROM target_transplants WHERE patient_id IS NULL OR source_type IS NULL OR source_type NOT IN {LABELS}
+"""
+
+
 def _donor(t: str, r: str, s: str) -> str:
     return f"""CASE
   WHEN {t} = 'Live' AND {r} = '0' THEN 77
@@ -698,4 +739,5 @@ ALL: dict[str, str] = {
     "reconcile_transplants": TRANSPLANT_CHANGES,
     "streaming_feed_merge": MERGE_FEED_EPISODES,
     "streaming_transplant_dedup": EARLIEST_NATIONAL_TRANSPLANT,
+    "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS,
 }
