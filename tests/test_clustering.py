@@ -203,3 +203,22 @@ def test_result_does_not_depend_on_partitioning(spark):
     base = {r["id"]: r["group_id"] for r in cluster_ranges(df, ["k"]).collect()}
     shuffled = df.repartition(7, F.rand(3))
     assert {r["id"]: r["group_id"] for r in cluster_ranges(shuffled, ["k"]).collect()} == base
+
+
+def test_pile_of_undated_copies_gets_consecutive_clusters(spark):
+    dated = [("d1", "a", day(0), day(3)), ("d2", "a", day(40), day(50))]
+    copies = [("x", "a", None, None)] * 60 + [("y", "a", None, None)] * 3 + [("x", "b", None, None)] * 4
+    df = spark.createDataFrame(dated + copies, RANGE_DDL)
+    got = sorted((r["k"], r["id"], r["group_id"]) for r in cluster_ranges(df, ["k"]).collect())
+    numbers_a = [g for k, i, g in got if k == "a" and i in ("x", "y")]
+    assert sorted(numbers_a) == list(range(numbers_a[0], numbers_a[0] + 63))
+    assert [g for k, i, g in got if k == "a" and i == "y"] == sorted(numbers_a)[-3:]
+    assert sorted(g for k, i, g in got if k == "b") == [0, 1, 2, 3]
+
+
+def test_pile_of_undated_events_numbered_after_dated(spark):
+    ddl = "k bigint, date date, payload string"
+    rows = [(1, day(0), "a"), (1, day(30), "b")] + [(1, None, "c")] * 40 + [(1, None, None)] * 2
+    got = [(r["payload"], r["group_id"]) for r in cluster_events(spark.createDataFrame(rows, ddl), ["k"], "date", 5).collect()]
+    assert sorted(g for p, g in got if p == "c") == list(range(2, 42))
+    assert sorted(g for p, g in got if p is None) == [42, 43]

@@ -37,8 +37,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
-def _tie_order(tie: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in tie]
+def number_in_order(df: DataFrame, keys: Sequence[str], tie: Sequence[str], base: Column, out: str) -> DataFrame:
+    """Number the rows of each key ``base``, ``base + 1``, ... in ``tie`` order (nulls
+    last; rows equal on ``tie`` in the order of their other columns).
+
+    Identical rows are collapsed to one row with a copy count by a partial aggregate,
+    so the window runs over distinct rows only; a pile of copies, however large, is
+    numbered by expanding its count into consecutive numbers.
+    """
+    keys = list(keys)
+    columns = df.columns
+    rest = [c for c in columns if c not in (*keys, *tie)]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in (*tie, *rest)])
+    before = F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    counted = counted.withColumn("_before", F.coalesce(before, F.lit(0)))
+    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    rows = rows.withColumn(out, (base + F.col("_before") + F.col("_copy")).cast("bigint"))
+    return rows.drop("_copies", "_before", "_copy")
 
 
 def range_runs(
@@ -126,8 +142,7 @@ def cluster_ranges(
     dated = dated.withColumnRenamed("_gid", out)
 
     blank = null_safe_join(df.where(both_null), runs.where(both_null), [*keys, start, end])
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*_tie_order(tie))) - 1
-    blank = blank.withColumn(out, (F.col("_gid") + position).cast("bigint")).drop("_gid")
+    blank = number_in_order(blank, keys, tie, F.col("_gid"), out).drop("_gid")
     return dated.unionByName(blank)
 
 
@@ -231,6 +246,5 @@ def cluster_events(
 
     next_free = runs.groupBy(*keys).agg((F.max("_gid") + 1).alias("_base"))
     undated = null_safe_join(df.where(F.col(date).isNull()), next_free, keys, "left")
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*_tie_order(tie))) - 1
-    undated = undated.withColumn(out, (F.coalesce(F.col("_base"), F.lit(0)) + position).cast("bigint"))
+    undated = number_in_order(undated, keys, tie, F.coalesce(F.col("_base"), F.lit(0)), out)
     return dated.unionByName(undated.drop("_base"))
