@@ -62,3 +62,39 @@ def test_each_survivor_shows_once_per_role(spark, data_dir):
     blank = report.where(F.col("new_source_type").isNull())
     any_new = functools.reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in COMPARISON_NEW_COLUMNS])
     assert blank.where(any_new).count() == 0
+
+
+def _transitions_by_hand(rows):
+    by_patient = collections.defaultdict(list)
+    for patient, modality, start, end in rows:
+        if patient is not None and modality is not None and start is not None:
+            by_patient[patient].append((start, end is None, end, modality))
+    counts = collections.Counter()
+    people = collections.defaultdict(set)
+    for patient, episodes in by_patient.items():
+        episodes.sort()
+        for a, b in zip(episodes, episodes[1:]):
+            if a[3] != b[3]:
+                counts[(a[3], b[3])] += 1
+                people[(a[3], b[3])].add(patient)
+    return {k: (n, len(people[k])) for k, n in counts.items()}
+
+
+def test_modality_transitions_match_hand_count(spark):
+    from timeweave.plans.reports import modality_transitions
+
+    rows = [
+        ("1", "HD", day(0), day(30)), ("1", "PD", day(31), day(90)), ("1", "HD", day(91), None),
+        ("2", "HD", day(0), day(10)), ("2", "HD", day(20), day(40)), ("2", "TX", day(40), None),
+        ("3", "PD", day(5), day(9)), ("3", "HD", day(5), None), ("3", None, day(6), day(7)),
+        ("4", "TX", day(0), None),
+        (None, "HD", day(0), day(1)), (None, "PD", day(2), day(3)),
+        ("5", "PD", None, day(3)), ("5", "HD", day(4), day(8)),
+    ]
+    survivors = spark.createDataFrame(rows, "patient_id string, modality string, from_date date, to_date date")
+    got = {
+        (r["from_modality"], r["to_modality"]): (r["transitions"], r["patients"])
+        for r in modality_transitions(survivors).collect()
+    }
+    assert got == _transitions_by_hand(rows)
+    assert got[("HD", "PD")] == (1, 1) and got[("PD", "HD")] == (2, 2)

@@ -368,6 +368,11 @@ def modality_census(spark: SparkSession, base: str) -> DataFrame:
     return reports.modality_census(EpisodeJob(Tables(spark, base)).survivors)
 
 
+def modality_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Moves between consecutive modalities in patients' reconciled timelines."""
+    return reports.modality_transitions(EpisodeJob(Tables(spark, base)).survivors)
+
+
 def time_on_modality(spark: SparkSession, base: str, as_of: str = "2026-06-30") -> DataFrame:
     """Days each patient spent on each modality up to ``as_of``."""
     return reports.time_on_modality(EpisodeJob(Tables(spark, base)).survivors, as_of)

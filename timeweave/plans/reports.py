@@ -200,6 +200,29 @@ def time_on_modality(survivors: DataFrame, as_of: str = "2026-06-30") -> DataFra
     return result.select(*keys, F.coalesce("days", F.lit(0)).cast("bigint").alias("days"))
 
 
+def modality_transitions(survivors: DataFrame) -> DataFrame:
+    """How often patients move from one modality to the next in the reconciled timeline.
+
+    Each patient's episodes with a known modality are ordered by start, then end (open
+    last), then modality. Every consecutive pair with different modalities is one
+    transition. The result counts transitions and distinct patients per
+    (from_modality, to_modality). The window is per patient over survivors, which are
+    already reduced to one row per cluster, so a patient's ordered work is bounded by
+    their reconciled episodes, not by the source rows behind them.
+    """
+    rows = survivors.where(
+        F.col("patient_id").isNotNull() & F.col("modality").isNotNull() & F.col("from_date").isNotNull()
+    ).select("patient_id", "modality", "from_date", "to_date")
+    order = Window.partitionBy("patient_id").orderBy(
+        F.col("from_date").asc(), F.col("to_date").asc_nulls_last(), F.col("modality").asc()
+    )
+    moves = rows.withColumn("to_modality", F.lead("modality").over(order))
+    moves = moves.where(F.col("to_modality").isNotNull() & (F.col("to_modality") != F.col("modality")))
+    return moves.groupBy(F.col("modality").alias("from_modality"), "to_modality").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("patient_id").alias("patients")
+    )
+
+
 def modality_census(
     survivors: DataFrame, first: dt.date = dt.date(2000, 1, 1), last: dt.date = dt.date(2026, 6, 1)
 ) -> DataFrame:

@@ -554,6 +554,19 @@ u AS (
     for c in ["patient_id", "modality", "from_date", "to_date", "source_group_id", "source_type", "modified_date"]
 )
 
+MODALITY_TRANSITIONS = f"""
+WITH {_COMBINED},
+ordered AS (
+  SELECT patient_id, modality,
+    LEAD(modality) OVER (PARTITION BY patient_id ORDER BY from_date, to_date NULLS LAST, modality) AS to_modality
+  FROM survivors
+  WHERE patient_id IS NOT NULL AND modality IS NOT NULL AND from_date IS NOT NULL
+)
+SELECT modality AS from_modality, to_modality, count(*) AS transitions, count(DISTINCT patient_id) AS patients
+FROM ordered WHERE to_modality IS NOT NULL AND to_modality <> modality
+GROUP BY modality, to_modality
+"""
+
 MODALITY_CENSUS = f"""
 WITH {_COMBINED},
 months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2000-01-01', DATE '2026-06-02', INTERVAL 1 MONTH) t(m))
@@ -729,6 +742,7 @@ ALL: dict[str, str] = {
     "source_agreement": SOURCE_AGREEMENT,
     "duplicate_stored_episodes": DUPLICATE_STORED_EPISODES,
     "modality_census": MODALITY_CENSUS,
+    "modality_transitions": MODALITY_TRANSITIONS,
     "time_on_modality": TIME_ON_MODALITY,
     "timeline_gaps": TIMELINE_GAPS,
     "harmonize_national_transplants": HARMONIZE_NATIONAL_TRANSPLANTS,
