@@ -88,3 +88,31 @@ def test_identity_components_follow_shared_numbers(spark):
     assert {got[n] for n in everyone} == {"F:f1"}
     assert got["T:3"] == got["F:f3"] == "F:f3"
     assert got["N:13"] == "N:13"
+
+
+def test_components_of_the_odd_tables_match_union_find(spark, data_dir):
+    import os
+
+    from timeweave import jobs
+    from timeweave.operators.identity import identity_crosswalk
+    from timeweave.sources.tables import Tables
+
+    base = os.path.join(data_dir, "odd")
+    t = Tables(spark, base)
+    crosswalk = identity_crosswalk(t.target_numbers, t.target_people, t.feed_numbers, t.national_patients).collect()
+    national = t.national_patients.select("rr_no", *KIND_COLUMNS).collect()
+    nodes, edges = set(), []
+    for r in crosswalk:
+        ids = [f"T:{r['target_id']}" if r["target_id"] is not None else None,
+               f"F:{r['feed_id']}" if r["feed_id"] is not None else None,
+               f"N:{r['national_id']}" if r["national_id"] is not None else None]
+        present = [i for i in ids if i is not None]
+        nodes.update(present)
+        edges += [(a, b) for i, a in enumerate(present) for b in present[i + 1:]]
+    for r in national:
+        node = f"N:{r['rr_no']}"
+        nodes.add(node)
+        edges += [(node, f"~{kind}:{r[kind]}") for kind in KIND_COLUMNS if r[kind] is not None]
+    expected = _union_find(sorted(nodes), edges)
+    got = {r["node"]: r["component"] for r in jobs.identity_components(spark, base).collect()}
+    assert got == expected
