@@ -222,3 +222,16 @@ def test_pile_of_undated_events_numbered_after_dated(spark):
     got = [(r["payload"], r["group_id"]) for r in cluster_events(spark.createDataFrame(rows, ddl), ["k"], "date", 5).collect()]
     assert sorted(g for p, g in got if p == "c") == list(range(2, 42))
     assert sorted(g for p, g in got if p is None) == [42, 43]
+
+
+def test_many_distinct_undated_rows_of_one_key_are_numbered_in_order(spark):
+    undated = [(f"u{i:04d}", "a", None, None) for i in range(400)] + [(f"v{i:02d}", "b", None, None) for i in range(30)]
+    copies = [("u0007", "a", None, None)] * 3
+    dated = [("d1", "a", day(0), day(3)), ("d2", "b", day(100), None)]
+    df = spark.createDataFrame(undated + copies + dated, RANGE_DDL).repartition(5)
+    got = [(r["k"], r["id"], r["group_id"]) for r in cluster_ranges(df, ["k"]).collect()]
+    for key in ("a", "b"):
+        numbered = sorted((g, i) for k, i, g in got if k == key and not i.startswith("d"))
+        first = numbered[0][0]
+        assert [g for g, _ in numbered] == list(range(first, first + len(numbered)))
+        assert [i for _, i in numbered] == sorted(i for _, i in numbered)

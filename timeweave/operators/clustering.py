@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.columns import ranges_near
+from timeweave.session import computed_once
 
 _UNBOUNDED_END = "9999-12-31"
 
@@ -41,17 +42,36 @@ def number_in_order(df: DataFrame, keys: Sequence[str], tie: Sequence[str], base
     """Number the rows of each key ``base``, ``base + 1``, ... in ``tie`` order (nulls
     last; rows equal on ``tie`` in the order of their other columns).
 
-    Identical rows are collapsed to one row with a copy count by a partial aggregate,
-    so the window runs over distinct rows only; a pile of copies, however large, is
-    numbered by expanding its count into consecutive numbers.
+    Identical rows are first collapsed to one row with a copy count by a partial
+    aggregate; a pile of copies is numbered by expanding its count into consecutive
+    numbers. With a shared work folder the distinct rows are range-partitioned on
+    (key, order), so one key's rows may span several slices, and the slice of each row
+    is pinned by a checkpoint. A row's number is then its position within its slice
+    plus the rows of its key in earlier slices, so no task ever orders a whole key.
+    Without a shared folder one window per key numbers the distinct rows.
     """
     keys = list(keys)
     columns = df.columns
     rest = [c for c in columns if c not in (*keys, *tie)]
+    sort = [F.col(c).asc_nulls_last() for c in (*tie, *rest)]
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in (*tie, *rest)])
-    before = F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    counted = counted.withColumn("_before", F.coalesce(before, F.lit(0)))
+    earlier = Window.unboundedPreceding, -1
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = counted.repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], *sort)
+        ranged = computed_once(ranged.withColumn("_slice", F.spark_partition_id()))
+        totals = ranged.groupBy(*keys, "_slice").agg(F.sum("_copies").alias("_n"))
+        across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
+        totals = totals.select(*keys, "_slice", F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_offset"))
+        within = Window.partitionBy(*keys, "_slice").orderBy(*sort).rowsBetween(*earlier)
+        ranged = ranged.withColumn("_inside", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+        counted = null_safe_join(ranged, totals, [*keys, "_slice"])
+        counted = counted.withColumn("_before", F.col("_offset") + F.col("_inside"))
+        counted = counted.drop("_slice", "_offset", "_inside")
+    else:
+        order = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*earlier)
+        counted = counted.withColumn("_before", F.coalesce(F.sum("_copies").over(order), F.lit(0)))
     rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
     rows = rows.withColumn(out, (base + F.col("_before") + F.col("_copy")).cast("bigint"))
     return rows.drop("_copies", "_before", "_copy")
