@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeweave.llm.grammar import read_token_shards, write_token_shards
 from timeweave.llm.packing import pack
-from timeweave.llm.storage import read
+from timeweave.llm.storage import new_path, read
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,3 +25,11 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training windows of 2048 tokens: the place of every piece."""
     pieces = pack(read(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents' token ids written as grammar-compressed shards and read back."""
+    path = new_path(spark, "token-shards")
+    write_token_shards(read(spark, sf_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    found = read_token_shards(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
