@@ -28,11 +28,12 @@ SHARDS = (
     "shard long, doc_ids binary, symbol_ends binary, token_ends binary,"
     " rules binary, rule_lengths binary, first_rule long, symbols binary"
 )
+_SLOT_BITS = 20
 DOCUMENTS = "shard long, doc_id long, in_shard long, n_tokens long, ids binary"
 
 
 def replace_pairs(
-    ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 6, least: int = 24, most: int = 4096
+    ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 4, least: int = 24, most: int = 4096
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, their running totals per document (``ends``), rules and rule lengths.
 
@@ -54,8 +55,11 @@ def replace_pairs(
         if not len(often):
             break
         chosen = found[often]
-        rule = np.searchsorted(chosen, pairs)
-        rule[rule == len(chosen)] = 0
+        table = np.zeros(1 << _SLOT_BITS, np.int32)
+        table[_slots(chosen)] = np.arange(len(chosen))
+        chosen = chosen[np.unique(table[_slots(chosen)])]  # one pair for each slot
+        table[_slots(chosen)] = np.arange(len(chosen))
+        rule = table[_slots(pairs)]
         hits = np.flatnonzero(chosen[rule] == pairs)
         # Of overlapping hits, every other one counts, from the left.
         breaks = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
@@ -74,6 +78,11 @@ def replace_pairs(
     return symbols.astype(np.uint32), ends, rules.astype(np.uint32), lengths.astype(np.uint32)
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Slots of a hash table for pairs of symbols."""
+    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+
+
 def _expansion(pairs: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
     known = np.concatenate([[1], lengths])
     return known[np.maximum(pairs - first_rule + 1, 0)].sum(axis=1)

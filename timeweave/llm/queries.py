@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeweave.llm.digests import edit_report, entropy_ranks
 from timeweave.llm.grammar import read_token_shards, write_token_shards
 from timeweave.llm.packing import pack
 from timeweave.llm.storage import new_path, read
@@ -33,3 +34,18 @@ def compressed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_shards(read(spark, sf_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     found = read_token_shards(spark, path)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Similarity digests of all documents and of an edited copy of each, compared."""
+    docs = read(spark, sf_dir, "documents")
+    found = edit_report(docs, entropy_ranks(docs), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.base64("fingerprint").alias("fingerprint"),
+        F.base64("edited_fingerprint").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
