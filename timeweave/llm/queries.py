@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from timeweave.llm.digests import edit_report, entropy_ranks
 from timeweave.llm.grammar import read_token_shards, write_token_shards
+from timeweave.llm.main_text import main_text
 from timeweave.llm.packing import pack
 from timeweave.llm.storage import new_path, read
 from timeweave.llm.toxicity import fit, score_texts
@@ -61,3 +62,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
     scored = score_texts(docs, fit(docs, labels.where(~_held_out())))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of all web pages, without menus, adverts and other page furniture."""
+    return main_text(read(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
