@@ -17,6 +17,7 @@ from timeweave.llm.main_text import main_text
 from timeweave.llm.packing import pack
 from timeweave.llm.storage import new_path, read
 from timeweave.llm.toxicity import fit, score_texts
+from timeweave.llm.vectors import near_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -67,3 +68,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of all web pages, without menus, adverts and other page furniture."""
     return main_text(read(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings with their near copies (cosine of 0.95 or more), labels aside."""
+    return near_vectors(read(spark, sf_dir, "embeddings"))
