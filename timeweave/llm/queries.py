@@ -15,6 +15,7 @@ from timeweave.llm.digests import edit_report, entropy_ranks
 from timeweave.llm.grammar import read_token_shards, write_token_shards
 from timeweave.llm.main_text import main_text
 from timeweave.llm.packing import pack
+from timeweave.llm.sentencepiece import decode, encode
 from timeweave.llm.storage import new_path, read
 from timeweave.llm.toxicity import fit, score_texts
 from timeweave.llm.vectors import near_vectors
@@ -73,3 +74,16 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All embeddings with their near copies (cosine of 0.95 or more), labels aside."""
     return near_vectors(read(spark, sf_dir, "embeddings"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents encoded as SentencePiece ids and decoded again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = decode(encode(read(spark, sf_dir, "documents"), model), model)
+    ids = F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.crc32(F.unhex(F.array_join(ids, ""))).alias("ids_crc32"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
