@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timeweave.llm.shingles import slice_hashes
+
 WINDOW = 64
 #: Neighbouring windows among which the rarest is preferred, and how often a window has to
 #: be preferred to become a feature.
@@ -27,8 +29,6 @@ FILTER_BITS, FILTER_BYTES, FILTER_FEATURES, HASHES = 2048, 256, 160, 5
 _STEP = np.zeros(WINDOW + 1)
 _STEP[1:] = np.arange(1, WINDOW + 1) * np.log2(np.arange(1, WINDOW + 1))
 _STEP = np.diff(_STEP, prepend=0.0)
-_FACTOR = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
 def entropy_classes(data: np.ndarray) -> np.ndarray:
@@ -97,17 +97,7 @@ def features(data: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         chosen, size = np.zeros(min(1, len(data)), np.int64), len(data)
     else:
         size = WINDOW
-    with np.errstate(over="ignore"):
-        powers = np.full(len(data), _FACTOR, np.uint64)
-        powers[:1] = 1
-        powers = np.cumprod(powers)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers)])
-        back = np.full(len(data), _INVERSE, np.uint64)
-        back[:1] = 1
-        hashes = (sums[chosen + size] - sums[chosen]) * np.cumprod(back)[chosen]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
-        return hashes ^ (hashes >> np.uint64(32))
+    return slice_hashes(data, chosen, chosen + size)
 
 
 def digest(text: str | None, ranks: np.ndarray) -> bytes:

@@ -16,6 +16,7 @@ from timeweave.llm.grammar import read_token_shards, write_token_shards
 from timeweave.llm.main_text import main_text
 from timeweave.llm.packing import pack
 from timeweave.llm.sentencepiece import decode, encode
+from timeweave.llm.set_join import linked_documents
 from timeweave.llm.storage import new_path, read
 from timeweave.llm.toxicity import fit, score_texts
 from timeweave.llm.vectors import near_vectors
@@ -80,10 +81,14 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents encoded as SentencePiece ids and decoded again."""
     model = tokenizer_file("piece_bpe_32k.model")
     found = decode(encode(read(spark, sf_dir, "documents"), model), model)
-    ids = F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0"))
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(F.unhex(F.array_join(ids, ""))).alias("ids_crc32"),
+        F.xxhash64("ids").alias("ids_hash"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in classes of near copies: word triples with a Jaccard of 0.9 or more."""
+    return linked_documents(read(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
