@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from timeweave.llm.digests import edit_report, entropy_ranks
 from timeweave.llm.grammar import read_token_shards, write_token_shards
+from timeweave.llm.lines import drop_repeated_lines
 from timeweave.llm.main_text import main_text
 from timeweave.llm.packing import pack
 from timeweave.llm.sentencepiece import decode, encode
@@ -92,3 +93,8 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in classes of near copies: word triples with a Jaccard of 0.9 or more."""
     return linked_documents(read(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without lines that repeat others anywhere, exactly or nearly."""
+    return drop_repeated_lines(read(spark, sf_dir, "documents")).select("doc_id", "text", "lines_removed")

@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timeweave.llm.classes import linked_classes
 from timeweave.llm.storage import stored
-from timeweave.operators.components import connected_components
 
 _FOUND = "vec_id long, n_links long, near long"
 
@@ -132,9 +132,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, cell_rows: int = 4
     compared = dealt.where("not core").unionByName(dealt.where("core").join(rims, "cell", "left_semi"))
     compared = compared.groupBy("cell").applyInPandas(compare, _FOUND)
     found = stored(in_core.unionByName(compared), "vector-links")
-    edges = found.where("vec_id != near").select(F.col("vec_id").alias("src"), F.col("near").alias("dst")).distinct()
-    both = stored(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "vector-edges")
-    components = connected_components(both.select(F.col("src").alias("node")).distinct(), both)
+    components = linked_classes(found.select("vec_id", "near"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     joined = rows.select("vec_id").join(counts, "vec_id", "left").join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     component = F.coalesce("component", "vec_id")
