@@ -16,6 +16,7 @@ from timeweave.llm.grammar import read_token_shards, write_token_shards
 from timeweave.llm.lines import drop_repeated_lines
 from timeweave.llm.main_text import main_text
 from timeweave.llm.packing import pack
+from timeweave.llm.personal_data import KINDS, find_personal_data
 from timeweave.llm.sentencepiece import decode, encode
 from timeweave.llm.set_join import linked_documents
 from timeweave.llm.storage import new_path, read
@@ -63,7 +64,7 @@ def _held_out() -> Column:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of all documents, learned only from labelled ones that are not held out."""
-    docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
+    docs, labels = read(spark, sf_dir, "documents").select("doc_id", "text"), read(spark, sf_dir, "labels")
     scored = score_texts(docs, fit(docs, labels.where(~_held_out())))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -98,3 +99,18 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without lines that repeat others anywhere, exactly or nearly."""
     return drop_repeated_lines(read(spark, sf_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in all documents: counts per kind and the place of every finding."""
+    found = find_personal_data(read(spark, sf_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rank"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = (count(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS))
+    return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))

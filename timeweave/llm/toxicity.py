@@ -20,10 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from timeweave.llm.tokens import gather, small_slices
 
 BLOCK = 32
+_FOUND = "score double, evidence array<struct<doc_id: long, likeness: double, toxic: int>>"
 _EDGES = ".,;:!?\"'()[]{}|<>*-_"
 
 
@@ -164,24 +166,25 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_chars:
 
 
 def score_texts(docs: DataFrame, index: NeighbourIndex) -> DataFrame:
-    """``doc_id`` and ``text`` of ``docs`` with a ``score`` from 0 to 1 and its ``evidence``.
+    """``docs`` with a ``score`` from 0 to 1 and the labelled examples it rests on (``evidence``).
 
-    Only the text counts. Null, empty and term-free texts get the base rate and no
-    evidence. Equal texts get equal scores. Other columns are not read.
+    Only ``text`` counts. Null, empty and term-free texts get the base rate and no evidence.
+    Equal texts get equal scores. Columns of these names are replaced, all others kept.
     """
+    docs = docs.drop("score", "evidence")
+    at = docs.columns.index("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("likeness", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            for first, texts in small_slices(batch.column(1).fill_null("")):
-                found = [index.score(*bag) for bag in _bags(texts, index.terms)]
-                scores, evidence = zip(*found, strict=True)
+            for first, texts in small_slices(batch.column(at).fill_null("")):
+                scores, evidence = zip(*(index.score(*bag) for bag in _bags(texts, index.terms)), strict=True)
                 part = batch.slice(first, len(texts))
-                kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("likeness", pa.float64()), ("toxic", pa.int32())]))
-                columns = [part.column(0), part.column(1), pa.array(scores, pa.float64()), pa.array(evidence, kind)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "score", "evidence"])
+                new = [pa.array(scores, pa.float64()), pa.array(evidence, kind)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, "score", "evidence"])
 
-    schema = "doc_id long, text string, score double, evidence array<struct<doc_id: long, likeness: double, toxic: int>>"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    schema = T.StructType(docs.schema.fields + T.StructType.fromDDL(_FOUND).fields)
+    return docs.mapInArrow(run, schema)
 
 
 def _bags(texts: pa.Array, terms: dict[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
