@@ -29,7 +29,7 @@ SHARDS = (
     " rules binary, rule_lengths binary, first_rule long, symbols binary"
 )
 _SLOT_BITS = 20
-DOCUMENTS = "shard long, doc_id long, in_shard long, n_tokens long, ids binary"
+DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def replace_pairs(
@@ -181,7 +181,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(counts * 4)]).astype(np.int32)
                 binary = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(docs), row["shard"])), pa.array(docs), pa.array(starts), pa.array(counts), binary],
+                    [pa.array(docs), pa.array(starts + row["_before"]), pa.array(counts), binary],
                     [c.split()[0] for c in DOCUMENTS.split(",")],
                 )
 
@@ -192,5 +192,4 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     totals = shards.select("shard", F.conv(last, 16, 10).cast("long").alias("_tokens"))
     before = F.sum("_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select("shard", F.coalesce(before, F.lit(0)).alias("_before"))
-    found = shards.mapInArrow(documents, DOCUMENTS).join(totals, "shard")
-    return found.select("doc_id", (F.col("_before") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
+    return shards.join(totals, "shard").mapInArrow(documents, DOCUMENTS)

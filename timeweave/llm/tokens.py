@@ -9,6 +9,7 @@ the worker from batch to batch. The ids equal those of encoding the whole text.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -44,7 +45,45 @@ def plain_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return _with_plain_words(path, encode) if tokenizer.get_vocab().get("a</w>") else encode
+
+
+def _with_plain_words(path: str, encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
+    """``encode`` for a lower-case vocabulary with word ends, several times faster on words.
+
+    Words of Latin letters, with a full stop or comma at most, need no normalisation but
+    lower case. They are merged as ranks, with a zero byte for the end of a word.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    # Byte-level vocabularies write bytes that are no visible character as 256, 257, ...
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {}
+    for token, rank in vocabulary.items():
+        if not token.startswith("<|"):
+            ranks[bytes(byte_of[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>")] = rank
+    words = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def run(texts: list[str]) -> list[list[int]]:
+        found: list[list[int] | None] = []
+        for text in texts:
+            stem, end = (text[:-1], text[-1] + "\0") if text[-1:] in (".", ",") else (text, "")
+            plain = stem.isalpha() and max(stem) <= "ÿ"
+            found.append(words.encode_ordinary(f"{stem.lower()}\0{end}") if plain else None)
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(rest, encode([texts[i] for i in rest]), strict=True):
+            found[i] = ids
+        return found
+
+    return run
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
