@@ -65,15 +65,16 @@ def band_keys(lines: list[str]) -> np.ndarray:
     """
     hashes, line = _shingles(lines)
     bins = BANDS * ROWS
-    copies = np.clip(6 * bins // np.bincount(line, minlength=len(lines)), 1, 6 * bins)[line]
+    copies = np.clip(3 * bins // np.bincount(line, minlength=len(lines)), 1, None)[line]
     again = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
     hashes = mix(np.repeat(hashes, copies) + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    place = np.repeat(line, copies) * bins + (hashes % np.uint64(bins)).astype(np.int64)
-    ordered = np.sort((place.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+    low = np.uint64(0xFFFFFFFF)
+    place = np.repeat(line * bins, copies).astype(np.uint64) + (((hashes & low) * np.uint64(bins)) >> np.uint64(32))
+    ordered = np.sort((place << np.uint64(32)) | (hashes >> np.uint64(32)))
     filled = (ordered >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(filled, prepend=-1))
     values = np.zeros(len(lines) * bins, np.uint64)
-    values[filled[first]] = (ordered[first] & np.uint64(0xFFFFFFFF)) + np.uint64(1)
+    values[filled[first]] = (ordered[first] & low) + np.uint64(1)
     values = values.reshape(len(lines), BANDS, ROWS)
     keys = (values * np.arange(3, 2 * ROWS + 3, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).sum(axis=2, dtype=np.uint64)
     return mix(keys + np.arange(BANDS, dtype=np.uint64))
@@ -82,16 +83,17 @@ def band_keys(lines: list[str]) -> np.ndarray:
 def similarity(a: list[str], b: list[str]) -> np.ndarray:
     """Exact Jaccard similarity of the shingle sets of each pair of lines."""
     n = len(a)
+    if not n:
+        return np.zeros(0)
     hashes, line = _shingles(a + b)
-    order = np.lexsort((hashes, line))
-    hashes, line = hashes[order], line[order]
-    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])])
-    hashes, line = hashes[new], line[new]
-    sizes = np.bincount(line, minlength=2 * n)
-    order = np.lexsort((hashes, line % n))
-    hashes, pair = hashes[order], (line % n)[order]
-    both = np.bincount(pair[1:][(hashes[1:] == hashes[:-1]) & (pair[1:] == pair[:-1])], minlength=n)
-    return both / (sizes[:n] + sizes[n:] - both)
+    # 40 bits of a hash tell a line's shingles apart, the rest of a word holds the pair.
+    keys = ((line % n).astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24))
+    cut = int(np.searchsorted(line, n))
+    one, other = np.unique(keys[:cut]), np.unique(keys[cut:])
+    together = np.sort(np.concatenate([one, other]))
+    pair = (together >> np.uint64(40)).astype(np.int64)
+    both = np.bincount(pair[1:][together[1:] == together[:-1]], minlength=n)
+    return both / (np.bincount(pair, minlength=n) - both)
 
 
 def _distinct(texts: pa.Array) -> tuple[list[str], np.ndarray]:
