@@ -26,9 +26,11 @@ RUN, POPULAR = 64, 16
 CLASSES = 1024
 FILTER_BITS, FILTER_BYTES, FILTER_FEATURES, HASHES = 2048, 256, 160, 5
 
-_STEP = np.zeros(WINDOW + 1)
-_STEP[1:] = np.arange(1, WINDOW + 1) * np.log2(np.arange(1, WINDOW + 1))
-_STEP = np.diff(_STEP, prepend=0.0)
+#: n log2 n for the n equal bytes of a window, in whole numbers so that sums are exact, and
+#: what one byte more adds to it.
+_SCALE = 1 << 32
+_REPEATS = np.rint(_SCALE * np.arange(WINDOW + 1) * np.log2(np.maximum(np.arange(WINDOW + 1), 1))).astype(np.int64)
+_STEP = np.diff(_REPEATS, prepend=0)
 
 
 def entropy_classes(data: np.ndarray) -> np.ndarray:
@@ -45,11 +47,10 @@ def entropy_classes(data: np.ndarray) -> np.ndarray:
         same = data[:-shift] == data[shift:]
         ahead[:-shift] += same
         behind[shift:] += same
-    first = np.bincount(data[:WINDOW], minlength=256)
-    first = (first[first > 0] * np.log2(first[first > 0])).sum()
+    first = _REPEATS[np.bincount(data[:WINDOW], minlength=256)].sum()
     change = _STEP[behind[WINDOW:]] - _STEP[ahead[: n - 1]]
-    repeats = first + np.concatenate([[0.0], np.cumsum(change)])
-    share = 1 - repeats / (WINDOW * np.log2(WINDOW))
+    repeats = first + np.concatenate([[0], np.cumsum(change)])
+    share = 1 - repeats / _REPEATS[WINDOW]
     return np.clip(np.rint(share * (CLASSES - 1)), 0, CLASSES - 1).astype(np.int64)
 
 

@@ -94,16 +94,19 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def token(m: Column) -> Column:
         before = F.col("text").substr(F.greatest(m["start"] - 39, F.lit(1)), F.least(m["start"], F.lit(40)))
-        seed = F.filter("spans", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+        seed = F.get(F.filter("spans", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])), F.lit(0))
+        whole = F.col("text").substr(seed["start"] + 1, seed["end"] - seed["start"])
         return F.struct(
             m["start"].alias("start"),
             m["end"].alias("end"),
-            m["value"].alias("value"),
+            F.coalesce(whole, m["value"]).alias("value"),
             F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1)).alias("before"),
-            F.element_at(F.concat(F.transform(seed, lambda s: s["rank"]), F.array(F.lit(-1))), 1).alias("seed"),
+            F.coalesce(seed["rank"], F.lit(-1)).alias("seed"),
         )
 
-    return found.select("doc_id", F.xxhash64("text").alias("text_hash"), F.sort_array("spans").alias("spans"), F.transform("_token", token).alias("tokens"))
+    # An identifier of several tokens counts once, after the word before its first.
+    opening = F.filter("_token", lambda m: ~F.exists("spans", lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])))
+    return found.select("doc_id", F.xxhash64("text").alias("text_hash"), F.sort_array("spans").alias("spans"), F.transform(opening, token).alias("tokens"))
 
 
 def score_patterns(tokens: DataFrame, rounds: int = 3) -> DataFrame:
