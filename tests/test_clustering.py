@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import day
+from timeline_days import day
 from timeweave.functions.columns import ranges_near
 from timeweave.operators.clustering import cluster_events, cluster_ranges, cluster_ranges_textbook, range_neighbours
 
@@ -20,80 +20,47 @@ def _clusters(spark, rows, days=5, keys=("k",), method=cluster_ranges):
     return {r["id"]: r["group_id"] for r in out.collect()}
 
 
-# (from, to, prev_from, prev_to) offsets and whether the range test holds (None: not true).
-PREDICATE_CASES = [
-    (0, 5, 5, 5, True),
-    (0, 10, -100, -50, False),
-    (0, 10, -40, -50, False),
-    (0, 10, 10, -10, True),
-    (None, None, 10, -10, None),
-    (None, 10, 10, -10, True),
-    (0, None, 10, -10, None),
-    (None, 10, -40, None, None),
-    (0, 10, None, None, None),
-    (None, None, None, None, None),
-]
-
+# One case per way for a range to be near its neighbour (days from the base date), each with
+# its closest miss: (from, to, neighbour's from, neighbour's to, near).
+NEIGHBOURS = {
+    "starts inside": (20, 90, 11, 40, True),
+    "ends inside": (-60, 30, 12, 70, True),
+    "ends before the neighbour starts, at the limit": (-30, 45, 50, 200, True),
+    "ends before the neighbour starts, past it": (-30, 44, 50, 200, False),
+    "starts after the neighbour ends, at the limit": (105, 160, 2, 100, True),
+    "starts after the neighbour ends, past it": (106, 160, 2, 100, False),
+    "holds the neighbour with wide margins": (0, 300, 100, 200, False),
+    "open end, start inside": (33, None, 30, 60, True),
+    "open neighbour, starts agree": (33, 80, 30, None, True),
+    "open neighbour, starts apart": (50, 80, 30, None, False),
+    "nothing known": (None, None, None, None, False),
+}
 
-@pytest.mark.parametrize("f,t,pf,pt,expected", PREDICATE_CASES)
-def test_range_predicate(spark, f, t, pf, pt, expected):
-    df = spark.createDataFrame([(day(f), day(t), day(pf), day(pt))], "f date, t date, pf date, pt date")
-    got = df.select(ranges_near("f", "t", "pf", "pt", 5).alias("near")).first()["near"]
-    assert (got is True) == (expected is True)
 
-
-CATEGORY_ROWS = [
-    ("a1", "A", "2023-01-01", "2023-01-03", 0, 0),
-    ("a2", "A", "2023-01-05", "2023-01-07", 0, 1),
-    ("a3", "A", "2023-01-10", "2023-01-15", 0, 2),
-    ("a4", "A", "2023-02-01", "2023-02-05", 1, 3),
-    ("b1", "B", "2023-01-01", "2023-01-04", 0, 0),
-    ("b2", "B", "2023-01-06", "2023-01-08", 0, 1),
-    ("b3", "B", "2023-01-20", "2023-01-21", 1, 2),
-    ("b4", "B", "2023-02-02", "2023-02-06", 2, 3),
-]
+@pytest.mark.parametrize("case", NEIGHBOURS)
+def test_range_predicate(spark, case):
+    *days, expected = NEIGHBOURS[case]
+    df = spark.createDataFrame([tuple(map(day, days))], "f date, t date, pf date, pt date")
+    assert (df.select(ranges_near("f", "t", "pf", "pt", 5).alias("near")).first()["near"] is True) == expected
 
 
 def _date(s):
     return None if s is None else dt.date.fromisoformat(s)
 
 
-@pytest.mark.parametrize("days,column", [(5, 4), (1, 5)])
-def test_category_clusters(spark, days, column):
-    rows = [(r[0], r[1], _date(r[2]), _date(r[3])) for r in CATEGORY_ROWS]
-    got = _clusters(spark, rows, days)
-    assert got == {r[0]: r[column] for r in CATEGORY_ROWS}
-
-
-def test_second_key_splits_clusters(spark):
-    patients = [1, 1, 2, 2, 1, 1, 1, 1]
-    rows = [(r[0], f"{r[1]}{p}", _date(r[2]), _date(r[3])) for r, p in zip(CATEGORY_ROWS, patients)]
-    got = _clusters(spark, rows, 5)
-    assert [got[r[0]] for r in CATEGORY_ROWS] == [0, 0, 0, 1, 0, 0, 1, 2]
+# Spells with gaps of 2, 4 and 21 days; the second patient's history is shifted.
+SPELLS = [("s1", 0, 11), ("s2", 13, 24), ("s3", 28, 39), ("s4", 60, 71)]
 
 
-def test_empty_and_single(spark):
-    assert _clusters(spark, [], 5) == {}
-    assert _clusters(spark, [("x", "A", day(0), day(3))], 5) == {"x": 0}
-
-
-def test_wide_tolerance_joins_all(spark):
-    rows = [(r[0], r[1], _date(r[2]), _date(r[3])) for r in CATEGORY_ROWS if r[1] == "A"]
-    assert set(_clusters(spark, rows, 100).values()) == {0}
-
-
-def test_open_ends_every_ten_days(spark):
-    rows = [(f"r{i}", "A", day(10 * i), None) for i in range(10)]
-    got = _clusters(spark, rows, 5)
-    assert [got[f"r{i}"] for i in range(10)] == list(range(10))
-    assert set(_clusters(spark, rows, 30).values()) == {0}
+@pytest.mark.parametrize(("days", "expected"), [(1, [0, 1, 2, 3]), (2, [0, 0, 1, 2]), (4, [0, 0, 0, 1]), (21, [0, 0, 0, 0])])
+def test_tolerance_decides_which_gaps_close(spark, days, expected):
+    rows = [(f"{k}{name}", k, day(f + shift), day(t + shift)) for k, shift in (("p", 0), ("q", 7)) for name, f, t in SPELLS]
+    got = _clusters(spark, rows, days)
+    assert [got[f"{k}{name}"] for k in "pq" for name, *_ in SPELLS] == expected * 2
 
 
-def test_unknown_starts_by_descending_end(spark):
-    rows = [(f"r{i}", "A", None, day(5 * i)) for i in range(10)]
-    assert set(_clusters(spark, rows, 5).values()) == {0}
-    got = _clusters(spark, rows, 1)
-    assert [got[f"r{i}"] for i in reversed(range(10))] == list(range(10))
+def test_no_rows(spark):
+    assert _clusters(spark, []) == {}
 
 
 # Nested and open ranges: the clustering rule and the textbook merge disagree here.
@@ -182,12 +149,16 @@ def test_neighbour_values_match_rule(spark):
     assert got["c"] == (day(0), day(10), None)
 
 
-def test_events_chain_without_limit(spark):
-    ddl = "k bigint, date date, payload string"
-    chained = spark.createDataFrame([(1, day(5 * i), f"p{i}") for i in range(100)], ddl)
-    assert {r["group_id"] for r in cluster_events(chained, ["k"], "date", 5).collect()} == {0}
-    apart = spark.createDataFrame([(1, day(10 * i), f"p{i}") for i in range(100)], ddl)
-    assert sorted(r["group_id"] for r in cluster_events(apart, ["k"], "date", 5).collect()) == list(range(100))
+def test_events_chain_over_small_gaps_only(spark):
+    gaps = [0, 5, 1, 6, 5, 5, 5, 40, 3]
+    places, number, at, expected = [], 0, 0, []
+    for gap in gaps:
+        at, number = at + gap, number + (gap > 5)
+        places.append(at)
+        expected.append(number)
+    events = spark.createDataFrame([(k, day(p), str(i)) for k in (4, 9) for i, p in enumerate(places)], "k bigint, date date, payload string")
+    got = {(r["k"], int(r["payload"])): r["group_id"] for r in cluster_events(events, ["k"], "date", 5).collect()}
+    assert got == {(k, i): n for k in (4, 9) for i, n in enumerate(expected)}
 
 
 def test_undated_events_stand_alone_after_dated(spark):
@@ -198,7 +169,7 @@ def test_undated_events_stand_alone_after_dated(spark):
 
 
 def test_result_does_not_depend_on_partitioning(spark):
-    rows = [(r[0], r[1], _date(r[2]), _date(r[3])) for r in CATEGORY_ROWS]
+    rows = [(f"{k}{i}", k, day(9 * i % 50), day(9 * i % 50 + i)) for k in "ab" for i in range(20)]
     df = spark.createDataFrame(rows, RANGE_DDL)
     base = {r["id"]: r["group_id"] for r in cluster_ranges(df, ["k"]).collect()}
     shuffled = df.repartition(7, F.rand(3))

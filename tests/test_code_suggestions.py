@@ -9,7 +9,7 @@ from __future__ import annotations
 import collections
 import random
 
-from conftest import day
+from timeline_days import day
 
 from timeweave.operators.code_suggestions import cluster_votes, suggest_code_mappings
 

@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.conftest import day
+from timeline_days import day
 from timeweave import jobs
 from timeweave.plans.reports import COMPARISON_NEW_COLUMNS, blank_repeated_new_values
 

@@ -11,7 +11,7 @@ from timeweave.operators.quality import split_rejects
 from timeweave.plans.episodes import EpisodeJob
 from timeweave.plans.run import reconcile_all
 from timeweave.sinks.changes import apply_episode_changes
-from timeweave.sinks.versioned import BatchStore, list_versions, read_latest
+from timeweave.sinks.versioned import BatchStore, content_fingerprint, list_versions, read_latest
 from timeweave.sources.tables import Tables
 
 
@@ -61,6 +61,24 @@ def test_restart_ignores_partial_output_of_a_stopped_write(spark, data_dir):
     assert resumed.exceptAll(clean).count() == 0 and clean.exceptAll(resumed).count() == 0
 
 
+def test_identical_inserts_get_ids_of_their_own_and_rejects_are_kept(spark):
+    columns = "id string, patient_id bigint, modality bigint, from_date date, to_date date, source_group_id bigint, source_type string"
+    stored = spark.createDataFrame([("a", 1, 2, None, None, 3, "TARGET")], columns)
+    row = ("insert", None, "5", "2", None, None, "9", "FEED")
+    changes = spark.createDataFrame([row, row, (*row[:6], "RX9", "FEED")], "action string, " + columns.replace("bigint", "string"))
+    root = _fresh("table-")
+    result = apply_episode_changes(spark, root, stored, changes)
+    assert result.table.select("id").distinct().count() == result.table.count() == 3
+    assert (result.rejects.count(), result.written) == (1, {"insert": 2})
+    assert read_latest(spark, f"{root}-rejects").first()["reason"] == "unparsable_source_group_id"
+    assert read_latest(spark, f"{root}-written").first()["rows"] == 2
+
+
+def test_fingerprint_tells_which_column_is_null(spark):
+    one, other = (spark.createDataFrame([row], "a int, b int") for row in ((1, None), (None, 1)))
+    assert content_fingerprint(one) != content_fingerprint(other)
+
+
 def test_unparsable_codes_are_quarantined(spark):
     df = spark.createDataFrame([("1", "x"), (None, "y"), ("RX1", "z")], "code string, other string")
     bad = F.col("code").isNotNull() & F.col("code").try_cast("bigint").isNull()

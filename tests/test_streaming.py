@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from timeweave.plans.episodes import EpisodeJob
@@ -77,3 +79,16 @@ def test_validation_counts_match_a_batch_count(spark, data_dir):
     assert got == {rule: (n, total) for rule, n in expected.items()}
     quarantined = spark.read.parquet(f"{root}/quarantine/*").count()
     assert quarantined == sum(expected.values())
+
+
+def test_stream_reads_files_and_folders(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    rows = spark.read.parquet(f"{source}/feed_treatments.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "feed_treatments.parquet"))
+    for folder in (source, str(tmp_path)):
+        name = f"seen_{uuid.uuid4().hex}"
+        query = read_stream(spark, folder, "feed_treatments").writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(name).count() == rows.count()
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), "national_transplants")

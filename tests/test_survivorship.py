@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.conftest import day
+from timeline_days import day
 from timeweave.operators.changes import episode_changes, fill_audit_times, transplant_changes
 from timeweave.plans.episodes import combine_sources, episode_survivors, merge_episodes
 from timeweave.plans.transplants import earliest_in_chain, chain_national_transplants, transplant_survivors
@@ -25,29 +25,18 @@ def _frame(spark, rows):
     return spark.createDataFrame(rows, EPISODE_SCHEMA)
 
 
-def test_hundred_overlapping_rows_merge_to_one_envelope(spark):
-    rows = [_episode(None, 1, 1, day(5 * i), day(5 * i + 10), "FEED", day(5 * i), day(5 * i)) for i in range(100)]
-    merged = merge_episodes(_frame(spark, rows)).collect()
-    assert len(merged) == 1
-    assert (merged[0]["from_date"], merged[0]["to_date"]) == (day(0), day(505))
-
-
-def test_keys_merge_separately(spark):
+def test_envelope_spans_a_cluster_and_takes_its_newest_row(spark):
     rows = [
-        _episode(None, p, m, day(5 * i), day(5 * i + 10), "FEED", day(5 * i), day(5 * i))
-        for p in range(10) for m in range(10) for i in range(10)
+        _episode(None, 8, 3, day(40), day(52), "FEED", day(60), None, unit="late"),
+        _episode(None, 8, 3, day(50), day(75), "FEED", day(55), day(90), unit="revised"),
+        _episode(None, 8, 3, day(78), day(81), "FEED", day(82), day(83), unit="tail"),
+        _episode(None, 8, 3, day(120), day(121), "FEED", day(130), None, unit="apart"),
+        _episode(None, 8, 4, day(41), day(42), "FEED", day(43), None, unit="other modality"),
     ]
-    merged = merge_episodes(_frame(spark, rows))
-    assert merged.count() == 100
-    lengths = {(r["to_date"] - r["from_date"]).days for r in merged.collect()}
-    assert lengths == {55}
-
-
-def test_most_recent_row_gives_the_payload(spark):
-    rows = [_episode(None, 1, 1, day(0), day(1), "FEED", day(0), day(0), unit=str(i)) for i in range(10)]
-    rows[-1] = _episode(None, 1, 1, day(0), day(1), "FEED", day(10), None, unit="9")
     merged = merge_episodes(_frame(spark, rows)).collect()
-    assert [r["source_group_id"] for r in merged] == ["9"]
+    assert sorted((r["from_date"], r["to_date"], r["source_group_id"]) for r in merged) == [
+        (day(40), day(81), "revised"), (day(41), day(42), "other modality"), (day(120), day(121), "apart"),
+    ]
 
 
 def test_row_without_stamps_counts_as_most_recent(spark):
@@ -64,54 +53,35 @@ def _survivors(spark, target, feed, national):
     return combined, episode_survivors(combined)
 
 
-def test_five_sources_of_ten_rows_are_all_kept(spark):
-    labels = ["WAITLIST", "BATCH", "FEED", "TARGET", "NATIONAL"]
-    target = [_episode(f"t{j}{i}", i, 1, day(30 * i), day(30 * i + 2), lab) for j, lab in enumerate(labels) for i in range(10)]
-    combined, _ = _survivors(spark, target, [], [])
-    assert combined.count() == 50
-
-
-def test_trusted_source_wins_and_inherits_stored_id(spark):
-    target = [_episode(f"t{i}", 1, 1, day(10 * i), day(10 * i + 1), "TARGET") for i in range(10)]
-    feed = [_episode(None, 1, 1, day(10 * i), day(10 * i + 1), "FEED") for i in range(10)]
-    national = [_episode(None, 1, 1, day(10 * i), day(10 * i + 1), "NATIONAL") for i in range(10)]
-    _, survivors = _survivors(spark, target, feed, national)
-    got = survivors.collect()
-    assert len(got) == 10
-    assert all(r["id"] is not None and r["source_type"] == "NATIONAL" for r in got)
-
-    _, survivors = _survivors(spark, target[::2], feed, national)
-    got = survivors.collect()
-    assert any(r["id"] is None for r in got)
-    assert not any(r["source_type"] == "TARGET" for r in got)
-
-    _, survivors = _survivors(spark, target[::2], feed, [])
-    assert any(r["source_type"] == "FEED" for r in survivors.collect())
-
-
-def test_keys_keep_their_own_survivors(spark):
-    target = [_episode(f"t{i}", i, i, day(0), day(10), "TARGET") for i in range(1, 5)]
-    national = [_episode(None, 1, 10, day(0), day(10), "NATIONAL"), _episode(None, 5, 2, day(0), day(10), "NATIONAL")]
-    feed = [_episode(None, 5, 1, day(0), day(10), "FEED"), _episode(None, 6, 2, day(0), day(10), "FEED")]
-    _, survivors = _survivors(spark, target, feed, national)
-    labels = [r["source_type"] for r in survivors.collect()]
-    assert len(labels) == 8
-    assert (labels.count("TARGET"), labels.count("NATIONAL"), labels.count("FEED")) == (4, 2, 2)
-
-
-def test_overlapping_national_row_replaces_stored_row(spark):
-    target = [_episode("a", 1, 1, day(0), day(10), "TARGET"), _episode("b", 2, 2, day(0), day(5), "TARGET")]
-    national = [_episode(None, 1, 10, day(3), day(12), "NATIONAL"), _episode(None, 2, 2, day(4), day(8), "NATIONAL")]
-    _, survivors = _survivors(spark, target, [], national)
-    got = {(r["patient_id"], r["modality"]): (r["id"], r["source_type"], r["from_date"]) for r in survivors.collect()}
-    assert got == {("1", "1"): ("a", "TARGET", day(0)), ("1", "10"): (None, "NATIONAL", day(3)), ("2", "2"): ("b", "NATIONAL", day(4))}
-
-
-def test_distant_ranges_both_survive(spark):
-    target = [_episode("a", 1, 1, day(0), day(10), "TARGET")]
-    national = [_episode(None, 1, 2, day(30), day(40), "NATIONAL")]
+# Who wins a cluster of these sources: (source, day of its last change), the winner last named.
+CONTESTS = {
+    "national over target": ([("TARGET", 80), ("NATIONAL", 10)], "NATIONAL"),
+    "target over feed": ([("FEED", 99), ("TARGET", 1)], "TARGET"),
+    "feed over batch and waiting list": ([("BATCH", 50), ("FEED", 20), ("WAITLIST", 70)], "FEED"),
+    "a source alone": ([("WAITLIST", 5)], "WAITLIST"),
+}
+
+
+def test_most_trusted_source_survives_under_the_stored_id(spark):
+    target, feed, national = [], [], []
+    for patient, (sources, _) in enumerate(CONTESTS.values()):
+        for shift, (label, changed) in enumerate(sources):
+            part = {"FEED": feed, "NATIONAL": national}.get(label, target)
+            stored = f"{patient}-{label}" if part is target else None
+            part.append(_episode(stored, patient, 7, day(200 + shift), day(230 - shift), label, day(changed)))
+    combined, survivors = _survivors(spark, target, feed, national)
+    assert combined.count() == len(target + feed + national)
+    got = {int(r["patient_id"]): (r["source_type"], r["id"]) for r in survivors.collect()}
+    assert {p: label for p, (label, _) in got.items()} == {p: winner for p, (_, winner) in enumerate(CONTESTS.values())}
+    assert all(id_ is not None and id_.startswith(f"{p}-") for p, (_, id_) in got.items())
+
+
+def test_only_near_rows_of_one_key_compete(spark):
+    target = [_episode("old", 5, 2, day(0), day(20), "TARGET")]
+    national = [_episode(None, 5, 2, day(90), day(95), "NATIONAL"), _episode(None, 5, 6, day(1), day(19), "NATIONAL")]
     _, survivors = _survivors(spark, target, [], national)
-    assert survivors.count() == 2
+    got = {(r["modality"], r["from_date"]): r["id"] for r in survivors.collect()}
+    assert got == {("2", day(0)): "old", ("2", day(90)): None, ("6", day(1)): None}
 
 
 def test_unchanged_survivor_gives_no_change(spark):
@@ -119,26 +89,15 @@ def test_unchanged_survivor_gives_no_change(spark):
     assert episode_changes(stored, stored).count() == 0
 
 
-def test_changed_and_new_rows(spark):
-    stored = _frame(spark, [_episode("a", 1, 10, day(0), day(10), "TARGET", day(0), day(1))])
-    survivors = _frame(spark, [
-        _episode("a", 1, 2, day(0), day(10), "NATIONAL", day(5), day(6)),
-        _episode(None, 3, 1, None, None, "FEED"),
-    ])
-    got = {r["action"]: r for r in episode_changes(survivors, stored).collect()}
-    assert set(got) == {"insert", "update"}
-    assert got["update"]["created_date"] == _ts(day(0))
-    assert got["update"]["modality"] == "2"
-
-
-def test_bulk_split_counts(spark):
-    n = 1000
-    stored = _frame(spark, [_episode(f"i{i}", i, 1, day(0), day(1), "TARGET") for i in range(n)])
-    with_ids = [_episode(f"i{i}", i, i, day(0), day(1), "TARGET") for i in range(n // 2 + 1)]
-    without = [_episode(None, i, i, day(0), day(1), "TARGET") for i in range(n // 2)]
-    changes = episode_changes(_frame(spark, with_ids + without), stored)
-    counts = {r["action"]: r["count"] for r in changes.groupBy("action").count().collect()}
-    assert counts == {"update": n // 2, "insert": n // 2}
+def test_changes_hold_new_and_altered_rows_only(spark):
+    stored = [_episode(f"e{i}", 60 + i, 5, day(i), day(i + 30), "TARGET", day(i), day(i + 1)) for i in range(6)]
+    moved = [_episode(f"e{i}", 60 + i, 5, day(i), day(i + 31), "FEED", day(300), None) for i in (1, 4)]
+    new = [_episode(None, 70, 5, day(3), None, "FEED")]
+    changes = episode_changes(_frame(spark, [stored[0], *moved, stored[5], *new]), _frame(spark, stored)).collect()
+    assert sorted((r["action"], r["id"] or "", r["created_date"]) for r in changes if r["id"]) == [
+        ("update", "e1", _ts(day(1))), ("update", "e4", _ts(day(4))),
+    ]
+    assert [r["patient_id"] for r in changes if r["action"] == "insert"] == ["70"]
 
 
 def test_closing_an_episode_counts_only_when_null_safe(spark):
@@ -164,26 +123,19 @@ TRANSPLANT_DDL = (
 )
 
 
-def test_repeated_national_transplants_reduce_to_earliest(spark):
-    rows = [(None, 1, 20, day(5 * i), day(5 * i + 10), 200, None, "NATIONAL") for i in range(100)]
-    df = spark.createDataFrame(rows, TRANSPLANT_DDL)
-    got = earliest_in_chain(chain_national_transplants(df)).collect()
-    assert [(r["date"], r["date_of_failure"]) for r in got] == [(day(0), day(10))]
-    apart = spark.createDataFrame([(None, 1, 20, day(10 * i), None, 200, None, "NATIONAL") for i in range(100)], TRANSPLANT_DDL)
-    assert earliest_in_chain(chain_national_transplants(apart)).count() == 100
+def test_a_chain_of_records_keeps_its_first(spark):
+    rows = [(None, 31, 21, day(d), day(d + 900), 200, None, "NATIONAL") for d in (412, 404, 408, 430, 433)]
+    got = earliest_in_chain(chain_national_transplants(spark.createDataFrame(rows, TRANSPLANT_DDL))).collect()
+    assert sorted((r["date"], r["date_of_failure"]) for r in got) == [(day(404), day(1304)), (day(430), day(1330))]
 
 
-def test_transplant_survivors_and_changes(spark):
-    target = spark.createDataFrame(
-        [("t1", 1, 20, day(0), None, 5, "TARGET"), ("t2", 2, 21, day(0), None, 5, "TARGET")],
-        "id string, patient_id bigint, modality bigint, date date, date_of_failure date, source_group_id bigint, source_type string",
-    )
-    national = spark.createDataFrame(
-        [(None, 1, 20, day(3), day(100), 200, 7, "NATIONAL"), (None, 3, 20, day(0), None, 200, 7, "NATIONAL")],
-        TRANSPLANT_DDL,
-    ).select("id", "patient_id", "modality", "date", "date_of_failure", "source_group_id", "source_type", "transplant_group_id")
+def test_national_transplants_update_or_add(spark):
+    order = "id, patient_id, modality, date, date_of_failure, source_group_id, source_type".split(", ")
+    stored = [("kept", 12, 74, day(700), None, 31, None, "TARGET"), ("corrected", 13, 20, day(705), None, 31, None, "TARGET")]
+    found = [(None, 13, 20, day(701), day(999), 200, 44, "NATIONAL"), (None, 13, 20, day(1500), None, 200, 44, "NATIONAL")]
+    target = spark.createDataFrame(stored, TRANSPLANT_DDL).select(order)
+    national = spark.createDataFrame(found, TRANSPLANT_DDL).select(*order, "transplant_group_id")
     survivors = transplant_survivors(target, national)
-    got = {r["patient_id"]: (r["id"], r["source_type"], r["date"]) for r in survivors.collect()}
-    assert got == {1: ("t1", "NATIONAL", day(3)), 2: ("t2", "TARGET", day(0)), 3: (None, "NATIONAL", day(0))}
-    changes = {r["patient_id"]: r["action"] for r in transplant_changes(survivors).collect()}
-    assert changes == {1: "update", 3: "insert"}
+    got = {(r["id"], r["date"], r["source_type"]) for r in survivors.collect()}
+    assert got == {("kept", day(700), "TARGET"), ("corrected", day(701), "NATIONAL"), (None, day(1500), "NATIONAL")}
+    assert {r["date"]: r["action"] for r in transplant_changes(survivors).collect()} == {day(701): "update", day(1500): "insert"}

@@ -326,9 +326,21 @@ def episode_changes(spark: SparkSession, base: str) -> DataFrame:
     return EpisodeJob(Tables(spark, base)).changes
 
 
-def reconcile_episodes(spark: SparkSession, base: str) -> DataFrame:
-    """The whole episode job: the change set against the stored episodes."""
-    return EpisodeJob(Tables(spark, base)).changes
+def reconcile_episodes(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
+    """The whole episode job: the change set against the stored episodes.
+
+    With ``commit`` its inserts are written as a new version of the table as well.
+    """
+    t = Tables(spark, base)
+    changes = EpisodeJob(t).changes
+    if commit:
+        change_sinks.apply_episode_changes(spark, _target_roots(spark, base)["target_episodes"], t.target_episodes, changes)
+    return changes
+
+
+def _target_roots(spark: SparkSession, base: str) -> dict[str, str]:
+    """Where the versions of the two target tables lie, whichever job writes them."""
+    return {name: f"{dataset_root(spark, base)}/tables/{name}" for name in ("target_episodes", "target_transplants")}
 
 
 def fill_audit_times(spark: SparkSession, base: str, run_time: dt.datetime | None = None) -> DataFrame:
@@ -382,7 +394,7 @@ def apply_episode_changes(spark: SparkSession, base: str, apply=("insert",)) ->
     """The episode change set upserted into a new version of the stored episodes."""
     t = Tables(spark, base)
     changes = EpisodeJob(t).changes
-    root = f"{dataset_root(spark, base)}/tables/target_episodes"
+    root = _target_roots(spark, base)["target_episodes"]
     return change_sinks.apply_episode_changes(spark, root, t.target_episodes, changes, apply).table
 
 
@@ -429,16 +441,23 @@ def transplant_changes(spark: SparkSession, base: str) -> DataFrame:
     return TransplantJob(Tables(spark, base)).changes
 
 
-def reconcile_transplants(spark: SparkSession, base: str) -> DataFrame:
-    """The whole transplant job: the change set against the stored transplants."""
-    return TransplantJob(Tables(spark, base)).changes
+def reconcile_transplants(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
+    """The whole transplant job: the change set against the stored transplants.
+
+    With ``commit`` it is written as a new version of the table as well.
+    """
+    t = Tables(spark, base)
+    changes = TransplantJob(t).changes
+    if commit:
+        change_sinks.apply_transplant_changes(spark, _target_roots(spark, base)["target_transplants"], t.target_transplants, changes)
+    return changes
 
 
 def apply_transplant_changes(spark: SparkSession, base: str, apply=("insert", "update")) -> DataFrame:
     """The transplant change set upserted into a new version of the stored transplants."""
     t = Tables(spark, base)
     changes = TransplantJob(t).changes
-    root = f"{dataset_root(spark, base)}/tables/target_transplants"
+    root = _target_roots(spark, base)["target_transplants"]
     return change_sinks.apply_transplant_changes(spark, root, t.target_transplants, changes, apply).table
 
 
@@ -451,7 +470,7 @@ def run_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_all(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
     """Both reconciliations on one persisted crosswalk; returns the run metrics."""
-    return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit).metrics
+    return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit, _target_roots(spark, base)).metrics
 
 
 def stage_snapshots(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from timeweave.functions.columns import donor_modality
 from timeweave.operators.identity import person_lookup
 from timeweave.schemas import EPISODE_COLUMNS, FEED_LABEL, NATIONAL_LABEL, NATIONAL_TRANSPLANT_GROUP
-from timeweave.sources.lookups import bounded_broadcast
 
 
 def recode(
@@ -32,7 +31,7 @@ def recode(
     (its own value, as text) or ``"default"`` (the ``default`` column).
     """
     entries = lookup.select(F.col(key).alias("_lk"), F.col(value).alias("_lv"), F.lit(True).alias("_lm"))
-    joined = df.join(bounded_broadcast(entries), df[column] == F.col("_lk"), "left")
+    joined = df.join(entries, df[column] == F.col("_lk"), "left")
     if unmatched == "null":
         new = F.col("_lv")
     elif unmatched == "keep":

@@ -87,7 +87,7 @@ def require_no_violations(counts: DataFrame, blocking: Sequence[str] | None = No
     bad = counts.where(~F.col("passed"))
     if blocking is not None:
         bad = bad.where(F.col("rule").isin(list(blocking)))
-    failures = bad.limit(50).collect()
+    failures = bad.collect()
     if failures:
         text = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in failures)
         raise ValidationError(f"blocking data-quality rules failed: {text}")

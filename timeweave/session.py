@@ -63,13 +63,9 @@ def computed_once(df: DataFrame) -> DataFrame:
     and both translations) would otherwise be recomputed, scans and joins included,
     once per reader. A reliable checkpoint writes it once to the folder named by
     ``spark.checkpoint.dir`` and cuts its lineage, so a lost executor costs a re-read,
-    not a recomputation. Without a shared folder the plan is returned unchanged and
-    Catalyst plans every reader on its own.
+    not a recomputation. A session that names no such folder is refused.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(work_dir(df.sparkSession))
     return df.checkpoint(eager=True)

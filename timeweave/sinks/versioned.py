@@ -76,7 +76,9 @@ def content_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) ->
     """An order-independent fingerprint of a frame's rows: the sum of 64-bit row hashes
     and the row count, computed by one aggregate."""
     cols = list(columns or df.columns)
-    row_hash = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+    # The hash skips nulls, so which columns are null is hashed as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in cols])
+    row_hash = F.xxhash64(*[F.col(c) for c in cols], nulls).cast("decimal(38,0)")
     row = df.agg(F.coalesce(F.sum(row_hash), F.lit(0)).alias("h"), F.count(F.lit(1)).alias("n")).collect()[0]
     return f"{int(row['h']) % (1 << 64):016x}{int(row['n']):x}"
 

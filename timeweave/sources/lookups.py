@@ -9,26 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it has at most this many rows; beyond that the join
-# stays a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
-# Outcomes of size checks, by plan: a lookup is counted once per session and plan.
-_BOUND_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it costs little however large the
-    table is; a table over the bound is returned unmarked and joins by shuffle.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _BOUND_CHECKS:
-        _BOUND_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _BOUND_CHECKS[key] else df
-
-
 def modality_code_lookup(code_maps: DataFrame) -> DataFrame:
     """Registry modality code to the target's modality code (text), without nulls."""
     rows = code_maps.where(
@@ -55,8 +35,3 @@ def unit_id_lookup(unit_groups: DataFrame, hospitals_only: bool = False) -> Data
     if hospitals_only:
         rows = rows.where(F.col("type") == "HOSPITAL")
     return rows.groupBy("code").agg(F.min("id").alias("id"))
-
-
-def site_lookup(transplant_sites: DataFrame) -> DataFrame:
-    """Transplant site name to unit code, as listed (a name listed twice stays twice)."""
-    return transplant_sites.select("site_name", F.col("rr_code").alias("unit_code"))

@@ -43,11 +43,20 @@ FEED_RULES = ["start_null", "end_before_start", "modality_null", "unit_null"]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table read as a file stream from ``folder`` (files named ``<table>*.parquet``)."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A source table of ``folder`` read as a file stream.
+
+    The table is a folder ``<table>.parquet`` of part files, or files named
+    ``<table>*.parquet``. A folder that holds neither is refused.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    source, names = (str(path), "*.parquet") if fs.isDirectory(path) else (folder, f"{table}*.parquet")
+    if not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source}/{names}")):
+        raise FileNotFoundError(f"no files of {table} in {folder}")
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", names)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _persisted_crosswalk(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
