@@ -22,14 +22,16 @@ from timeweave.operators.changes import updates_diff
 from timeweave.operators.components import identity_components as link_components
 from timeweave.operators.harmonize import recode_unit_chain as unit_chain_report
 from timeweave.operators.quality import label_unknown, violation_counts
-from timeweave.plans import reports
+from timeweave.plans import histories, reports
 from timeweave.plans.episodes import EpisodeJob, merge_episodes
+from timeweave.plans.run import change_report
 from timeweave.plans.run import reconcile_all as run_all
 from timeweave.plans.run import run_metrics as metrics_of
 from timeweave.plans.transplants import CLUSTERED_COLUMNS, TransplantJob
-from timeweave.session import work_dir
+from timeweave.session import computed_once, work_dir
 from timeweave.sinks import changes as change_sinks
 from timeweave.sinks.audit import write_quarantine
+from timeweave.sinks.versioned import commit_version, content_fingerprint
 from timeweave.sources import extracts, lookups
 from timeweave.sources.tables import Tables
 
@@ -461,6 +463,52 @@ def apply_transplant_changes(spark: SparkSession, base: str, apply=("insert", "u
     return change_sinks.apply_transplant_changes(spark, root, t.target_transplants, changes, apply).table
 
 
+# Histories -------------------------------------------------------------------------
+
+def episode_history_as_of(spark: SparkSession, base: str, as_of: dt.date = dt.date(2020, 6, 30)) -> DataFrame:
+    """The stored episodes as they stood at the end of a given day."""
+    return histories.episode_history_as_of(Tables(spark, base).target_episode_log, as_of)
+
+
+def undo_episode_run(spark: SparkSession, base: str, run_at: dt.datetime | None = None) -> DataFrame:
+    """The stored episodes without one run's changes (the latest run by default).
+
+    They become the next version of the table. What led to it is saved beside it: the
+    changes made, and the ids that stay because a later run changed them as well.
+    """
+    log = Tables(spark, base).target_episode_log
+    run_at = run_at or log.agg(F.max("run_at")).first()[0]
+    states = computed_once(histories.without_run(log, run_at))
+    rows, changes = histories.remaining_episodes(states), histories.undoing_changes(states)
+    root = _target_roots(spark, base)["target_episodes"]
+    fingerprint = content_fingerprint(rows)
+    commit_version(spark, f"{root}-undo-conflicts", states.where("conflict").select("present.*"), fingerprint)
+    commit_version(spark, f"{root}-undo-changes", changes, fingerprint)
+    commit_version(spark, root, rows.drop("undone"), fingerprint)
+    return rows
+
+
+def _both_survivors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, base)
+    episodes = EpisodeJob(t)
+    return episodes.survivors, TransplantJob(t, episodes.crosswalk).survivors
+
+
+def patient_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Reconciled treatments and transplants of every patient, numbered in order."""
+    return histories.patient_timeline(*_both_survivors(spark, base))
+
+
+def graft_survival(spark: SparkSession, base: str, as_of: dt.date = histories.AS_OF) -> DataFrame:
+    """How long reconciled transplants keep working, per donor kind."""
+    return histories.graft_survival(TransplantJob(Tables(spark, base)).survivors, as_of)
+
+
+def treatment_during_graft(spark: SparkSession, base: str, min_days: int = 30, as_of: dt.date = histories.AS_OF) -> DataFrame:
+    """Treatments that run on while the patient has a working graft."""
+    return histories.treatment_during_graft(*_both_survivors(spark, base), min_days, as_of)
+
+
 # Whole runs ------------------------------------------------------------------------
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -473,13 +521,17 @@ def reconcile_all(spark: SparkSession, base: str, commit: bool = False) -> DataF
     return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit, _target_roots(spark, base)).metrics
 
 
+def commit_reconciliation(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
+    """Both reconciliations, with what becomes of every change: written, only reported or
+    rejected with a reason. Nothing is written to the target tables without ``commit``."""
+    return change_report(run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit, _target_roots(spark, base)))
+
+
 def stage_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Run both reconciliations, saving every stage; returns the snapshot manifest."""
     return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs").manifest
 
 
-
-
 def probabilistic_identity_match(spark: SparkSession, base: str) -> DataFrame:
     """National registrations linked to target patients by a learned match score over
     their numbers, allowing missing numbers and one-keystroke typos."""

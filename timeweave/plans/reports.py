@@ -160,21 +160,20 @@ def unlinked_national_people(tables, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def _covered_ranges(survivors: DataFrame, keys, as_of: str | None = None) -> DataFrame:
-    """Distinct (keys, start, effective end) of survivors; open ends run to ``as_of``
-    (or stay unbounded); ranges ending before they start cover nothing and are dropped."""
-    end = F.coalesce(F.col("to_date"), F.lit(as_of or _FAR_FUTURE).cast("date"))
-    if as_of:
-        end = F.least(end, F.lit(as_of).cast("date"))
-    rows = survivors.select(*keys, "from_date", end.alias("_end")).where(F.col("from_date").isNotNull())
-    return rows.where(F.col("from_date") <= F.col("_end")).distinct()
-
-
 def timeline_gaps(survivors: DataFrame, min_days: int = 30) -> DataFrame:
-    """Uncovered stretches of at least ``min_days`` days between a patient's covered
-    days, across all modalities. Time after the last covered day is not a gap."""
-    ranges = _covered_ranges(survivors, ["patient_id"])
-    order = Window.partitionBy("patient_id").orderBy("from_date", F.col("_end").desc())
+    """Uncovered stretches of at least ``min_days`` days between a patient's first and
+    last start, across all modalities. Time after the last start is not a gap.
+
+    A range that ends before it starts covers nothing, but where it is the first or last
+    one of a patient its start still bounds the history.
+    """
+    end = F.coalesce("to_date", F.lit(_FAR_FUTURE).cast("date"))
+    ranges = survivors.where(F.col("from_date").isNotNull()).select("patient_id", "from_date", end.alias("_end")).distinct()
+    whole = Window.partitionBy("patient_id")
+    bound = F.col("from_date").isin(F.min("from_date").over(whole), F.max("from_date").over(whole))
+    ranges = ranges.withColumn("_bound", bound).where(F.col("_bound") | (F.col("from_date") <= F.col("_end")))
+    ranges = ranges.withColumn("_end", F.greatest("from_date", "_end"))
+    order = whole.orderBy("from_date", F.col("_end").desc())
     reach = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = ranges.withColumn("_reach", reach).where(F.datediff("from_date", "_reach") > 1)
     gaps = gaps.select(
@@ -189,15 +188,15 @@ def time_on_modality(survivors: DataFrame, as_of: str = "2026-06-30") -> DataFra
     """Distinct calendar days each patient spent on each modality up to ``as_of``;
     days covered by two survivors count once, and keys with no day give 0."""
     keys = ["patient_id", "modality"]
-    ranges = _covered_ranges(survivors, keys, as_of)
+    last = F.lit(as_of).cast("date")
+    end = F.least(F.coalesce("to_date", last), last)
+    # A range without days ends on the day before it starts, so it adds none.
+    ranges = survivors.select(*keys, "from_date", F.greatest(end, F.date_sub("from_date", 1)).alias("_end")).distinct()
     order = Window.partitionBy(*keys).orderBy("from_date", F.col("_end").desc())
     reach = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    floor = F.greatest(F.date_sub("from_date", 1), F.coalesce(reach, F.date_sub("from_date", 1)))
-    added = F.greatest(F.lit(0), F.datediff("_end", floor))
-    counted = ranges.withColumn("_days", added).groupBy(*keys).agg(F.sum("_days").alias("days"))
-    all_keys = survivors.select(*keys).distinct()
-    result = null_safe_join(all_keys, counted, keys, "left")
-    return result.select(*keys, F.coalesce("days", F.lit(0)).cast("bigint").alias("days"))
+    added = F.greatest(F.lit(0), F.datediff("_end", F.greatest(F.date_sub("from_date", 1), reach)))
+    counted = ranges.withColumn("_days", F.when(F.col("from_date").isNotNull(), added).otherwise(0))
+    return counted.groupBy(*keys).agg(F.sum("_days").cast("bigint").alias("days"))
 
 
 def modality_transitions(survivors: DataFrame) -> DataFrame:

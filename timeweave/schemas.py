@@ -26,6 +26,11 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "from_date date, to_date date, modality bigint, "
         "created_date timestamp_ntz, modified_date timestamp_ntz"
     ),
+    "target_episode_log": (
+        "change_id bigint, run_at timestamp_ntz, action string, id string, patient_id bigint, "
+        "source_group_id bigint, source_type string, from_date date, to_date date, modality bigint, "
+        "created_date timestamp_ntz, modified_date timestamp_ntz"
+    ),
     "feed_treatments": (
         "id string, pid string, healthcarefacilitycode string, "
         "fromtime timestamp_ntz, totime timestamp_ntz, admitreasoncode string, "
@@ -66,6 +71,19 @@ EPISODE_SCHEMA = (
     "created_date timestamp_ntz, modified_date timestamp_ntz"
 )
 
+# Columns of a stored episode, in the order of the stored table and of its log.
+LOGGED_COLUMNS = [
+    "id",
+    "patient_id",
+    "source_group_id",
+    "source_type",
+    "from_date",
+    "to_date",
+    "modality",
+    "created_date",
+    "modified_date",
+]
+
 TRANSPLANT_COLUMNS = [
     "id",
     "patient_id",

@@ -597,6 +597,10 @@ WITH {_COMBINED},
 r AS (
   SELECT patient_id, from_date, coalesce(to_date, DATE '9999-12-31') AS end_date FROM survivors
   WHERE from_date <= coalesce(to_date, DATE '9999-12-31')
+  UNION ALL
+  SELECT patient_id, min(from_date), min(from_date) FROM survivors GROUP BY patient_id
+  UNION ALL
+  SELECT patient_id, max(from_date), max(from_date) FROM survivors GROUP BY patient_id
 ),
 reach AS (
   SELECT patient_id, from_date,
@@ -617,6 +621,34 @@ SELECT action, id, patient_id, modality, from_date, to_date, source_group_id, so
 FROM changes
 """
 
+_LOGGED = "id, patient_id, source_group_id, source_type, from_date, to_date, modality, created_date, modified_date"
+
+EPISODE_HISTORY_AS_OF = f"""
+WITH last AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_at DESC, change_id DESC) AS pick
+  FROM target_episode_log WHERE run_at < TIMESTAMP '2020-07-01'
+)
+SELECT {_LOGGED}, CAST(row_number() OVER (PARTITION BY patient_id
+    ORDER BY from_date ASC NULLS LAST, to_date ASC NULLS LAST, id) AS INTEGER) AS position
+FROM last WHERE pick = 1 AND action <> 'delete'
+"""
+
+UNDO_EPISODE_RUN = f"""
+WITH run AS (SELECT max(run_at) AS undone_at FROM target_episode_log),
+present AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_at DESC, change_id DESC) AS pick FROM target_episode_log
+),
+before AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_at DESC, change_id DESC) AS pick
+  FROM target_episode_log WHERE run_at < (SELECT undone_at FROM run)
+)
+SELECT {_LOGGED}, false AS undone FROM present
+WHERE pick = 1 AND action <> 'delete' AND run_at < (SELECT undone_at FROM run)
+UNION ALL
+SELECT {_LOGGED}, true FROM before
+WHERE pick = 1 AND action <> 'delete' AND id IN (SELECT id FROM target_episode_log WHERE run_at = (SELECT undone_at FROM run))
+"""
+
 # Transplants --------------------------------------------------------------------------
 
 _TRANSPLANT_HARMONIZED = f"""{_CROSSWALK}, {_NATIONAL_TRANSPLANT_EXTRACT},
@@ -700,6 +732,59 @@ SELECT CASE WHEN id IS NULL THEN 'insert' ELSE 'update' END AS action, *
 FROM tx_survivors WHERE id IS NULL OR source_type = 'NATIONAL'
 """
 
+# Both histories -----------------------------------------------------------------------
+
+_EPISODE_SURVIVORS = f"episode_survivors AS (WITH {_COMBINED} SELECT {EPISODE_COLS} FROM survivors)"
+_TRANSPLANT_SURVIVORS = f"transplant_survivors AS ({TRANSPLANT_SURVIVORS})"
+
+PATIENT_TIMELINE = f"""
+WITH {_EPISODE_SURVIVORS}, {_TRANSPLANT_SURVIVORS},
+events AS (
+  SELECT patient_id, 'treatment' AS kind, id, modality, from_date AS start_date, to_date AS end_date, source_group_id, source_type
+  FROM episode_survivors
+  UNION ALL
+  SELECT CAST(patient_id AS VARCHAR), 'transplant', id, CAST(modality AS VARCHAR), date, date_of_failure,
+    CAST(source_group_id AS VARCHAR), source_type
+  FROM transplant_survivors
+)
+SELECT patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY start_date ASC NULLS LAST, kind,
+    {_asc_last('end_date, modality, source_group_id, source_type, id')}) AS INTEGER) AS position,
+  kind, id, modality, start_date, end_date, source_group_id, source_type
+FROM events WHERE patient_id IS NOT NULL
+"""
+
+GRAFT_SURVIVAL = f"""
+WITH {_TRANSPLANT_SURVIVORS},
+grafts AS (
+  SELECT modality, coalesce(date_of_failure <= DATE '2026-06-30', false) AS failed,
+    least(coalesce(date_of_failure, DATE '2026-06-30'), DATE '2026-06-30') - date AS days
+  FROM transplant_survivors
+  WHERE date <= DATE '2026-06-30' AND (date_of_failure IS NULL OR date_of_failure >= date)
+),
+failures AS (SELECT modality, days, count(*) AS failures FROM grafts WHERE failed GROUP BY modality, days),
+risks AS (
+  SELECT f.modality, f.days, f.failures, count(*) AS at_risk
+  FROM failures f JOIN grafts g ON f.modality IS NOT DISTINCT FROM g.modality AND g.days >= f.days
+  GROUP BY ALL
+)
+SELECT modality, CAST(days AS INTEGER) AS days, at_risk, failures,
+  product(1 - failures / at_risk) OVER (PARTITION BY modality ORDER BY days) AS survival
+FROM risks
+"""
+
+TREATMENT_DURING_GRAFT = f"""
+WITH {_EPISODE_SURVIVORS}, {_TRANSPLANT_SURVIVORS},
+common AS (
+  SELECT t.patient_id, e.modality AS treatment_modality, e.from_date, e.to_date, t.modality AS transplant_modality,
+    t.date AS transplant_date, t.date_of_failure,
+    least(coalesce(e.to_date, DATE '2026-06-30'), coalesce(t.date_of_failure - 1, DATE '2026-06-30'), DATE '2026-06-30')
+      - greatest(e.from_date, t.date + 1) + 1 AS days
+  FROM episode_survivors e JOIN transplant_survivors t ON TRY_CAST(e.patient_id AS BIGINT) = t.patient_id
+  WHERE t.date IS NOT NULL AND e.from_date IS NOT NULL
+)
+SELECT * REPLACE (CAST(days AS INTEGER) AS days) FROM common WHERE days >= 30
+"""
+
 ALL: dict[str, str] = {
     "modality_code_lookup": MODALITY_CODE_LOOKUP,
     "satellite_lookup": SATELLITE_LOOKUP,
@@ -745,6 +830,11 @@ ALL: dict[str, str] = {
     "modality_transitions": MODALITY_TRANSITIONS,
     "time_on_modality": TIME_ON_MODALITY,
     "timeline_gaps": TIMELINE_GAPS,
+    "episode_history_as_of": EPISODE_HISTORY_AS_OF,
+    "undo_episode_run": UNDO_EPISODE_RUN,
+    "patient_timeline": PATIENT_TIMELINE,
+    "graft_survival": GRAFT_SURVIVAL,
+    "treatment_during_graft": TREATMENT_DURING_GRAFT,
     "harmonize_national_transplants": HARMONIZE_NATIONAL_TRANSPLANTS,
     "cluster_transplant_events": CLUSTER_TRANSPLANT_EVENTS,
     "earliest_national_transplant": EARLIEST_NATIONAL_TRANSPLANT,
