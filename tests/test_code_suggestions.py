@@ -1,4 +1,4 @@
-"""Code suggestions: votes equal a brute-force count over merged intervals, and a code
+"""Code suggestions: votes equal a brute-force count over all pairs of episodes, and a code
 mapping removed from the code table is recovered from the episodes.
 
 All patients, codes and episodes here are made up for the test.
@@ -11,7 +11,7 @@ import random
 
 from timeline_days import day
 
-from timeweave.operators.code_suggestions import cluster_votes, suggest_code_mappings
+from timeweave.operators.code_suggestions import code_votes, suggest_code_mappings
 
 TARGET_SCHEMA = "patient_id string, modality string, from_date date, to_date date"
 CODED_SCHEMA = "patient_id string, source string, registry_code string, from_date date, to_date date"
@@ -19,33 +19,18 @@ MAPS_SCHEMA = "map_name string, source_code string, target_code string"
 
 
 def _brute_votes(target, coded, days=5):
-    """Per patient, merge all ranges into chains (open ends unbounded) and count each
-    cluster's distinct (code, modality) pairs."""
-    by_patient = collections.defaultdict(list)
-    for p, m, f, t in target:
-        by_patient[p].append((f, t, "stored", m))
-    for p, _, c, f, t in coded:
-        by_patient[p].append((f, t, "coded", c))
-    votes = collections.Counter()
-    far = day(100_000)
-    for rows in by_patient.values():
-        rows = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0], -(r[1] or far).toordinal()))
-        clusters, reach = [], None
-        for f, t, role, code in rows:
-            end = t or far
-            if reach is None or (f - reach).days > days:
-                clusters.append([])
-                reach = end
-            else:
-                reach = max(reach, end)
-            clusters[-1].append((role, code))
-        for members in clusters:
-            codes = {c for r, c in members if r == "coded" and c is not None}
-            mods = {c for r, c in members if r == "stored" and c is not None}
-            for c in codes:
-                for m in mods:
-                    votes[(c, m)] += 1
-    return votes
+    """Every distinct source episode against every stored one of the patient."""
+
+    def near(a, b):
+        return a is b is None or (a is not None and b is not None and abs((a - b).days) <= days)
+
+    agree = {
+        (p, code, start, end, modality)
+        for p, _, code, start, end in coded
+        for q, modality, start2, end2 in target
+        if p == q and code and modality and start and start2 and near(start, start2) and near(end, end2)
+    }
+    return collections.Counter((code, modality) for _, code, _, _, modality in agree)
 
 
 def test_votes_match_brute_force(spark):
@@ -54,16 +39,16 @@ def test_votes_match_brute_force(spark):
     for p in range(30):
         pid = f"P{p}"
         for _ in range(rng.randint(0, 5)):
-            f = rng.randint(0, 400)
-            t = None if rng.random() < 0.1 else f + rng.randint(0, 40)
+            f = rng.randint(0, 60)
+            t = None if rng.random() < 0.1 else f + rng.randint(0, 12)
             target.append((pid, rng.choice(["1", "2", "3", None]), day(f), day(t)))
         for _ in range(rng.randint(0, 6)):
-            f = rng.randint(0, 400)
-            t = None if rng.random() < 0.1 else f + rng.randint(0, 40)
+            f = rng.randint(0, 60)
+            t = None if rng.random() < 0.1 else f + rng.randint(0, 12)
             coded.append((pid, rng.choice(["feed", "national"]), rng.choice(["A", "B", "C", None]), day(f), day(t)))
     target += target[:3]  # repeated rows
-    votes, _ = cluster_votes(spark.createDataFrame(target, TARGET_SCHEMA), spark.createDataFrame(coded, CODED_SCHEMA))
-    got = {(r.registry_code, r.target_modality): r.clusters for r in votes.collect()}
+    votes, _ = code_votes(spark.createDataFrame(target, TARGET_SCHEMA), spark.createDataFrame(coded, CODED_SCHEMA))
+    got = {(r.registry_code, r.target_modality): r.episodes for r in votes.collect()}
     assert got == dict(_brute_votes(target, coded))
 
 
@@ -100,6 +85,15 @@ def test_held_out_mapping_is_recovered(spark):
     assert rows["A"].status == "mapped" and rows["A"].agrees_with_table
     assert rows["C"].status == "mapped" and rows["C"].agrees_with_table
     assert rows["D"].status == "no_equivalent"
-    assert rows["Z"].suggested_modality is None and rows["Z"].clusters == 0
+    assert rows["Z"].suggested_modality is None and rows["Z"].episodes == 0
     assert None not in rows
     assert rows["A"].feed_rows + rows["A"].national_rows == sum(1 for c in coded if c[2] == "A")
+
+
+def test_successive_treatments_do_not_vote_for_each_other(spark):
+    # Back-to-back treatments: each ends on the day before the next one starts.
+    spells = [("1", "A", 0, 40), ("2", "B", 41, 90), ("3", "C", 91, None)]
+    target = [("P1", m, day(f), day(t)) for m, _, f, t in spells]
+    coded = [("P1", "feed", c, day(f + 2), day(t)) for _, c, f, t in spells]
+    votes, _ = code_votes(spark.createDataFrame(target, TARGET_SCHEMA), spark.createDataFrame(coded, CODED_SCHEMA))
+    assert {(r.registry_code, r.target_modality) for r in votes.collect()} == {("A", "1"), ("B", "2"), ("C", "3")}

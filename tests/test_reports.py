@@ -98,3 +98,29 @@ def test_modality_transitions_match_hand_count(spark):
     }
     assert got == _transitions_by_hand(rows)
     assert got[("HD", "PD")] == (1, 1) and got[("PD", "HD")] == (2, 2)
+
+
+def _gaps_by_day(ranges, min_days):
+    """Every day between the first and the last start that no range covers, in runs."""
+    starts = [a for a, _ in ranges]
+    free = [d for d in range(min(starts) + 1, max(starts)) if not any(a <= d <= (10**6 if b is None else b) for a, b in ranges)]
+    runs = []
+    for d in free:
+        if runs and runs[-1][1] == d - 1:
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
+    return {(day(a), day(b), b - a + 1) for a, b in runs if b - a + 1 >= min_days}
+
+
+def test_timeline_gaps_match_a_count_of_days(spark):
+    from timeweave.plans.reports import timeline_gaps
+
+    rng = random.Random(8)
+    people = {f"P{i}": [(s := rng.randint(0, 200), rng.choice([None, s - 3, s, s + 5, s + 30])) for _ in range(rng.randint(1, 5))] for i in range(60)}
+    people["reversed at both ends"] = [(0, -5), (50, 60), (100, 90)]
+    rows = [(p, day(a), day(b)) for p, ranges in people.items() for a, b in ranges]
+    found = collections.defaultdict(set)
+    for r in timeline_gaps(spark.createDataFrame(rows, "patient_id string, from_date date, to_date date"), 10).collect():
+        found[r["patient_id"]].add((r["gap_start"], r["gap_end"], r["days"]))
+    assert {p: found[p] for p in people} == {p: _gaps_by_day(ranges, 10) for p, ranges in people.items()}

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from timeweave.operators.quality import split_rejects
+from timeweave.operators.quality import ValidationError, split_rejects
 from timeweave.plans.episodes import EpisodeJob
-from timeweave.plans.run import reconcile_all
+from timeweave.plans.run import change_report, reconcile_all
 from timeweave.sinks.changes import apply_episode_changes
 from timeweave.sinks.versioned import BatchStore, content_fingerprint, list_versions, read_latest
 from timeweave.sources.tables import Tables
@@ -114,3 +115,29 @@ def test_dry_run_metrics_and_snapshots(spark, data_dir):
     saved = spark.read.parquet(f"{result.run_dir}/episodes/survivors/all")
     assert manifest[("episodes", "survivors", "all")] == saved.count() == job.survivors.count()
     assert not os.path.exists(f"{result.run_dir}/../tables")
+
+
+def test_committed_changes_are_accounted_for(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "odd"))
+    roots = {name: f"{_fresh('table-')}/{name}" for name in ("target_episodes", "target_transplants")}
+    result = reconcile_all(spark, tables, _fresh("runs-"), True, roots)
+    outcomes = {(r["job"], r["action"], r["outcome"]): r["count"] for r in change_report(result).groupBy("job", "action", "outcome").count().collect()}
+    for job, name in (("episodes", "target_episodes"), ("transplants", "target_transplants")):
+        added = read_latest(spark, roots[name]).count() - tables[name].count()
+        assert added == outcomes[job, "insert", "write"]
+    rejected = outcomes["episodes", "insert", "reject"]
+    assert rejected == read_latest(spark, f"{roots['target_episodes']}-rejects").count() > 0
+    issue = result.metrics.where("job = 'episodes' and label = 'changes_rejected'").first()
+    assert issue["rows"] == rejected
+    assert ("episodes", "update", "report") in outcomes and ("transplants", "update", "write") in outcomes
+
+
+def test_a_broken_blocking_rule_stops_the_run_before_any_write(spark, data_dir, monkeypatch):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    roots = {name: f"{_fresh('table-')}/{name}" for name in ("target_episodes", "target_transplants")}
+    monkeypatch.setattr("timeweave.plans.run._persist_episode_stages", lambda audit, job: job.__dict__.update(
+        changes=job.changes.withColumn("source_type", F.lit("nobody"))
+    ))
+    with pytest.raises(ValidationError, match="label_allowed"):
+        reconcile_all(spark, tables, _fresh("runs-"), True, roots)
+    assert not any(list_versions(spark, root) for root in roots.values())

@@ -543,7 +543,7 @@ def probabilistic_identity_match(spark: SparkSession, base: str) -> DataFrame:
 
 def suggest_code_mappings(spark: SparkSession, base: str) -> DataFrame:
     """Target modality suggested for each registry code used by feed and national
-    episodes, learned from clusters where a stored episode covers the same time."""
+    episodes, learned from stored episodes with the same start and end."""
     from timeweave.operators.code_suggestions import suggest_code_mappings as suggest
     from timeweave.operators.identity import person_lookup
 
