@@ -2,8 +2,6 @@
 
 from timeweave.functions.columns import (
     any_changed,
-    as_text,
-    dates_near,
     donor_modality,
     fill_time,
     label_allowed,
@@ -17,8 +15,6 @@ from timeweave.functions.columns import (
 
 __all__ = [
     "any_changed",
-    "as_text",
-    "dates_near",
     "donor_modality",
     "fill_time",
     "label_allowed",

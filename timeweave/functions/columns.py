@@ -52,11 +52,6 @@ def ranges_near(
     return reduce(lambda a, b: a | b, clauses)
 
 
-def dates_near(a: ColumnOrName, b: ColumnOrName, days: int = 5) -> Column:
-    """Two dates at most ``days`` apart, inclusive; null if either is null."""
-    return _abs_days(_col(a), _col(b)) <= days
-
-
 def max_open_ended(c: ColumnOrName) -> Column:
     """Aggregate: the maximum, but null as soon as any value is null (an open end)."""
     c = _col(c)
@@ -128,11 +123,6 @@ def fill_time(c: ColumnOrName, run_time) -> Column:
     return F.coalesce(_col(c), F.lit(run_time).cast("timestamp_ntz"))
 
 
-def as_text(c: ColumnOrName) -> Column:
-    """A value as text: integers in decimal digits, dates as yyyy-MM-dd; null stays null."""
-    return _col(c).cast("string")
-
-
 def _descending_value(c: Column, data_type) -> Column:
     if isinstance(data_type, DateType):
         return -F.unix_date(c)

@@ -42,36 +42,6 @@ def with_touched(df: DataFrame, created: str = "created_date", modified: str = "
     return df.withColumn("touched", last_touched(created, modified))
 
 
-def episode_envelope(
-    df: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    group: str = "group_id",
-    start: str = "from_date",
-    end: str = "to_date",
-) -> DataFrame:
-    """Collapse each cluster to its envelope.
-
-    Start is the earliest start; end the latest end, null if any end is null (an open
-    episode). Every other column comes from the most recently touched row, a row with
-    no audit stamps counting as the most recent; further ties by the columns in schema
-    order, smallest first. Returns ``columns`` (which must include keys and bounds).
-    """
-    keys = list(keys)
-    rows = with_touched(df)
-    payload = [c for c in columns if c not in (start, end)]
-    spec = [("touched", "desc", "first")]
-    key = order_key(rows, spec + [(c, "asc", "last") for c in columns])
-    merged = rows.groupBy(*keys, group).agg(
-        F.min(start).alias(start),
-        max_open_ended(end).alias(end),
-        F.min_by(F.struct(*[F.col(c) for c in payload]), key).alias("_w"),
-    )
-    return merged.select(
-        *[F.col(c) if c in (*keys, start, end) else F.col(f"_w.{c}").alias(c) for c in columns]
-    )
-
-
 def pick_survivor(
     df: DataFrame,
     keys: Sequence[str],
@@ -125,7 +95,8 @@ def envelope_by_runs(
     start: str = "from_date",
     end: str = "to_date",
 ) -> DataFrame:
-    """``episode_envelope`` of the range clusters of ``df``, without a row-level join.
+    """Each range cluster of ``df`` as one row: its envelope with the columns of its most
+    recently touched row.
 
     Each distinct range (run) is reduced first: count, start, end and its most recently
     touched row. The clustering numbers the runs, and each cluster combines its runs'
