@@ -4,15 +4,16 @@ After Yi, Liu and Li, "Eliminating noisy information in web pages for data minin
 The pages of a host are laid over one another: blocks at the same place in the page
 structure fall on one node of the site's tree. Menus, adverts and notices say the same on
 many pages, articles say something new on each, so the entropy of a node's contents gives
-its importance. Branches of low importance are removed from every page, and so are those
-whose element or class says what they are (navigation, forms, comments and the like).
+its importance. A branch goes only if everything in it is unimportant: each node is judged by
+the text directly in it, so repeated text never takes the nodes below along. Branches whose
+element or class says what they are (navigation, forms, comments and the like) go as well.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ OTHER_NAMES = frozenset(
     " modal nav navbar navigation newsletter notice pagination popup promo promoted related replies share sharing sidebar social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that name the text after them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption summary legend".split())
 #: Elements that an open element ends, as HTML allows to leave out their end tags.
 _ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}}
 _ENDS["th"] = _ENDS["td"]
@@ -104,38 +107,60 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.try_parse_url(url.cast("string"), F.lit("HOST"))), F.lit(""))
 
 
+def without_noise(blocks: list[tuple[str, str]], noise: Collection[str]) -> list[tuple[str, str]]:
+    """``blocks`` without those directly at a place of ``noise``. A heading that repeats, such
+    as "Summary", stays if the text after it does."""
+    kept, follows = [], False
+    for place, text in reversed(blocks):
+        heading = place.rpartition("/")[2].partition(".")[0] in HEADINGS
+        follows = place not in noise or (heading and follows)
+        if follows:
+            kept.append((place, text))
+    return kept[::-1]
+
+
 def site_noise(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 20) -> DataFrame:
-    """``host`` and its ``noise``: places whose contents repeat from page to page.
+    """``host`` and its ``noise``: places whose own texts repeat from page to page.
 
     With m pages holding a place, a text found there on n of them has the entropy
     log n / log m. The place's importance is one minus the mean over its texts, weighted by
-    pages. Places on fewer than ``least_pages`` pages are left alone.
+    pages. Pages of a host with the same blocks count once. Inside ``article`` or ``main`` a
+    third of ``least_importance`` is enough. Places on fewer than ``least_pages`` pages are
+    left alone.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter = Counter()
+            found = {}
             for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                blocks = set(page_blocks(html))
-                found.update((host, place, text) for place, text in blocks)
-                found.update((host, place, None) for place in {b[0] for b in blocks})
-            columns = list(zip(*((*k, n) for k, n in found.items()), strict=True)) or [()] * 4
-            kinds = (pa.string(), pa.string(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "place", "text", "n"])
-
-    seen = pages.select(_host(F.col("url")), F.col("html").cast("string")).mapInArrow(count, "host string, place string, text string, n long")
-    # Hashes keep the texts out of the shuffle; the row without a text counts the pages.
-    nodes = seen.groupBy("host", "place", F.xxhash64("text").alias("text"), F.col("text").isNull().alias("total")).agg(F.sum("n").alias("n"))
-    texts = F.when(~F.col("total"), F.col("n"))
+                if blocks := sorted(set(page_blocks(html))):
+                    hashes = [_hash(text) for _, text in blocks]
+                    places = [place for place, _ in blocks]
+                    found[host, _hash("\n".join(places) + repr(hashes))] = places, hashes
+            columns = [[k[0] for k in found], [k[1] for k in found], [v[0] for v in found.values()], [v[1] for v in found.values()]]
+            kinds = (pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "place", "text"])
+
+    seen = pages.select(_host(F.col("url")), F.col("html").cast("string"))
+    seen = seen.mapInArrow(describe, "host string, page long, place array<string>, text array<long>").dropDuplicates(["host", "page"])
+    # A row without a text counts the pages that hold the place.
+    held = F.transform(F.array_distinct("place"), lambda p: F.struct(p.alias("place"), F.lit(None).cast("long").alias("text")))
+    nodes = seen.select("host", F.inline(F.concat(F.arrays_zip("place", "text"), held))).groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    texts = F.when(F.col("text").isNotNull(), F.col("n"))
     nodes = nodes.groupBy("host", "place").agg(
-        F.max(F.when(F.col("total"), F.col("n"))).alias("pages"), F.sum(texts * F.log(texts)).alias("repeats"), F.sum(texts).alias("texts")
+        F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("pages"), F.sum(texts * F.log(texts)).alias("repeats"), F.sum(texts).alias("texts")
     )
     importance = 1 - F.col("repeats") / F.col("texts") / F.log("pages")
-    noisy = nodes.where((F.col("pages") >= max(2, least_pages)) & (importance < least_importance))
+    least = F.when(F.col("place").rlike("/(article|main)"), least_importance / 3).otherwise(least_importance)
+    noisy = nodes.where((F.col("pages") >= max(2, least_pages)) & (importance < least))
     return noisy.groupBy("host").agg(F.sort_array(F.collect_list("place")).alias("noise"))
 
 
@@ -151,9 +176,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, noise in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                noise = noise or []
-                kept = (text for place, text in page_blocks(html) if not any(f"{place}/".startswith(f"{n}/") for n in noise))
-                texts.append("\n\n".join(kept))
+                texts.append("\n\n".join(text for _, text in without_noise(page_blocks(html), frozenset(noise or ()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     noise = stored(site_noise(pages), "site-noise").withColumnRenamed("host", "_host")
