@@ -7,11 +7,15 @@ many pages, articles say something new on each, so the entropy of a node's conte
 its importance. A branch goes only if everything in it is unimportant: each node is judged by
 the text directly in it, so repeated text never takes the nodes below along. Branches whose
 element or class says what they are (navigation, forms, comments and the like) go as well.
+
+Of the text that is left, what ``article`` or ``main`` marks is preferred if it outweighs the
+rest of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -46,13 +50,18 @@ _ENDS["th"] = _ENDS["td"]
 _CLOSES_P = frozenset("address article blockquote div dl fieldset figure h1 h2 h3 h4 h5 h6 header hr main ol pre section table ul".split())
 
 
+Block = tuple[str, str, int]
+
+
 class _Blocks(HTMLParser):
-    """Collects a page's blocks as (place in the structure, text)."""
+    """Collects a page's blocks as (place in the structure, text, number of the outermost
+    ``article`` around it or 0)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str]] = []
-        self._open: list[tuple[str, str, bool]] = [("", "", False)]  # element, place, hidden
+        self.blocks: list[Block] = []
+        self._open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # element, place, hidden, article
+        self._articles = 0
         self._text: list[str] = []
 
     def _end_block(self) -> None:
@@ -60,7 +69,7 @@ class _Blocks(HTMLParser):
             text = " ".join("".join(self._text).split())
             self._text.clear()
             if text:
-                self.blocks.append((self._open[-1][1], text))
+                self.blocks.append((self._open[-1][1], text, self._open[-1][3]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
@@ -74,11 +83,14 @@ class _Blocks(HTMLParser):
         ended = _ENDS.get(tag, {"p"} if tag in _CLOSES_P else set())
         while self._open[-1][0] in ended:
             self._open.pop()
-        _, place, hidden = self._open[-1]
+        _, place, hidden, article = self._open[-1]
+        if tag == "article" and not article:
+            self._articles += 1
+            article = self._articles
         # A page's header is noise, the header of an article holds its title.
         header = tag == "header" and "/article" not in place and "/main" not in place
         hidden = hidden or header or tag in OTHER or bool(names & OTHER_NAMES)
-        self._open.append((tag, f"{place}/{tag}" + "".join(f".{n}" for n in sorted(names) if n), hidden))
+        self._open.append((tag, f"{place}/{tag}" + "".join(f".{n}" for n in sorted(names) if n), hidden, article))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
@@ -91,18 +103,28 @@ class _Blocks(HTMLParser):
             self._text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """The blocks of a page in order, without elements that never hold main text.
-
-    Where the page marks its main part (``article`` or ``main``), only that part.
-    """
+def page_blocks(html: str | None) -> list[Block]:
+    """The blocks of a whole page in order, without elements that never hold main text."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    blocks = parser.blocks
+    return parser.blocks
+
+
+def preferred(blocks: list[Block]) -> list[Block]:
+    """The part of a page that ``article`` or ``main`` marks, if it is at least as long as the
+    rest; else all. Several articles that are each less than half as long as the text outside
+    are teasers of other pages, and go."""
+    lengths: Counter = Counter()
+    for _, text, article in blocks:
+        lengths[article] += len(text)
+    outside = lengths.pop(0, 0)
+    if len(lengths) > 1 and 2 * max(lengths.values()) < outside:
+        blocks = [b for b in blocks if not b[2]]
     for mark in ("/article", "/main"):
-        if inside := [b for b in blocks if mark in b[0]]:
+        inside = [b for b in blocks if mark in b[0]]
+        if inside and 2 * sum(len(b[1]) for b in inside) >= sum(len(b[1]) for b in blocks):
             return inside
     return blocks
 
@@ -115,15 +137,16 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.try_parse_url(url.cast("string"), F.lit("HOST"))), F.lit(""))
 
 
-def without_noise(blocks: list[tuple[str, str]], noise: Collection[str]) -> list[tuple[str, str]]:
+def without_noise(blocks: list[Block], noise: Collection[str]) -> list[Block]:
     """``blocks`` without those directly at a place of ``noise``. A heading that repeats, such
     as "Summary", stays if the text after it does."""
     kept, follows = [], False
-    for place, text in reversed(blocks):
+    for block in reversed(blocks):
+        place = block[0]
         heading = place.rpartition("/")[2].partition(".")[0] in HEADINGS
         follows = place not in noise or (heading and follows)
         if follows:
-            kept.append((place, text))
+            kept.append(block)
     return kept[::-1]
 
 
@@ -141,7 +164,7 @@ def site_noise(pages: DataFrame, least_importance: float = 0.3, least_pages: int
         for batch in batches:
             found = {}
             for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if blocks := sorted(set(page_blocks(html))):
+                if blocks := sorted({b[:2] for b in page_blocks(html)}):
                     hashes = [_hash(text) for _, text in blocks]
                     places = [place for place, _ in blocks]
                     found[host, _hash("\n".join(places) + repr(hashes))] = places, hashes
@@ -176,7 +199,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, noise in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                texts.append("\n\n".join(text for _, text in without_noise(page_blocks(html), frozenset(noise or ()))))
+                kept = preferred(without_noise(page_blocks(html), frozenset(noise or ())))
+                texts.append("\n\n".join(block[1] for block in kept))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     noise = stored(site_noise(pages), "site-noise").withColumnRenamed("host", "_host")
