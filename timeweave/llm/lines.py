@@ -4,8 +4,9 @@ Each distinct line gets MinHash values over its character shingles. Lines that a
 band of them are candidates, their exact Jaccard similarity decides, and a distributed
 union-find joins what is alike. One line of every group stays: the first in the corpus.
 
-A group is linked through single lines, never as all pairs, and texts of lines are only
-moved for candidates.
+Lines of a band are first compared with two others each, which links most groups. Where a
+band still holds lines of several groups, all its pairs between groups are compared, block
+by block. Texts of lines are only moved for candidates.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from timeweave.llm.tokens import small_slices
 
 #: Bands and values per band. Lines with a similarity of 0.8 meet in one with 99.8 %.
 BANDS, ROWS = 16, 5
+#: Characters of lines that are compared with as many others in one task.
+BLOCK = 1 << 17
 #: Characters per shingle.
 WIDTH = 7
 
@@ -103,7 +106,9 @@ def _distinct(texts: pa.Array) -> tuple[list[str], np.ndarray]:
 
 def _candidates(docs: DataFrame) -> DataFrame:
     """``a`` and ``b``: hashes of lines that share a band. Each line of a band's group is
-    paired with the group's first and with the line before it."""
+    paired with the group's first and with the line before it. Groups of more than three
+    lines have other pairs too: their lines come again as ``b``, with the band's key as ``a``
+    and ``member`` set."""
 
     def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,16 +125,20 @@ def _candidates(docs: DataFrame) -> DataFrame:
         key, line = (np.concatenate(c) for c in zip(*parts, strict=True))
         order = np.lexsort((line, key))
         key, line = key[order], line[order]
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])
+        key, line = key[new], line[new]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        leader = np.repeat(line[first], np.diff(first, append=len(key)))
+        sizes = np.diff(first, append=len(key))
+        leader, large = np.repeat(line[first], sizes), np.repeat(sizes > 3, sizes)
         before = np.concatenate([line[:1], line[:-1]])
         before[first] = line[first]
         found = np.unique(np.concatenate([np.stack([leader, line], 1), np.stack([before, line], 1)]), axis=0)
         found = found[found[:, 0] != found[:, 1]]
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
+        for a, b, member in ((found[:, 0].copy(), found[:, 1].copy(), False), (key[large], line[large], True)):
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), member))], ["a", "b", "member"])
 
     keys = docs.select("text").mapInArrow(bands, "key long, line long")
-    return keys.repartition("key").mapInArrow(pairs, "a long, b long").distinct()
+    return keys.repartition("key").mapInArrow(pairs, "a long, b long, member boolean").distinct()
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -145,6 +154,53 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "line", "left_semi").dropDuplicates(["line"])
 
 
+def _links_between(members: DataFrame, lines: DataFrame, least: float) -> DataFrame:
+    """``a`` and ``b``: links that join the classes of lines within each band's group.
+
+    ``members`` has ``key`` and ``line``, ``lines`` has ``line``, ``class`` and ``content``. The
+    largest class of a group is not compared with itself, all other lines with the whole group.
+    """
+    placed = members.join(lines.select("line", "class", F.length("content").cast("long").alias("size")), "line")
+    classes = placed.groupBy("key", "class").agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("line")).alias("same"))
+    groups = classes.groupBy("key").agg(
+        F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size"), F.bit_xor("same").alias("same"), F.count("*").alias("n")
+    )
+    # Lines that meet in several bands are compared once.
+    groups = groups.where("n > 1").groupBy("same").agg(F.min(F.struct("key", "main", "size")).alias("group")).select("group.*")
+    rest = F.floor((F.col("size") - F.col("main.size")) / BLOCK).cast("int")
+    groups = groups.select("key", F.col("main.class").alias("main"), rest.alias("rest"), F.floor(F.col("size") / BLOCK).cast("int").alias("all"))
+    rows = placed.select("key", "line").join(groups, "key").join(lines, "line")
+
+    def side(mine: bool) -> DataFrame:
+        own, other = ("rest", "all") if mine else ("all", "rest")
+        block = F.pmod(F.xxhash64("line"), F.col(own) + 1).cast("int").alias(own)
+        across = F.explode(F.sequence(F.lit(0), other)).alias(other)
+        chosen = rows.where(F.col("class") != F.col("main")) if mine else rows
+        return chosen.select("key", block, across, "line", "class", "content", F.lit(mine).alias("mine"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, mine = group["line"].to_numpy(), group["mine"].to_numpy()
+        label = np.unique(group["class"].to_numpy(), return_inverse=True)[1]
+        hashes, line = _shingles(group["content"].tolist())
+        _, element = np.unique(hashes, return_inverse=True)
+        line, element = np.divmod(np.unique(line * len(hashes) + element), len(hashes))
+        sizes = np.bincount(line, minlength=len(ids))
+        ends = np.cumsum(sizes)
+        held, found = np.zeros(len(hashes), bool), []
+        for i in np.flatnonzero(mine):
+            own = element[ends[i] - sizes[i] : ends[i]]
+            held[own] = True
+            both = np.bincount(line[held[element]], minlength=len(ids))
+            held[own] = False
+            near = np.flatnonzero((both / (sizes[i] + sizes - both) >= least) & (label != label[i]))
+            joined, at = np.unique(label[near], return_index=True)
+            found += [(ids[i], ids[j]) for j in near[at]]
+            label[np.isin(label, joined)] = label[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return side(True).unionByName(side(False)).groupBy("key", "rest", "all").applyInPandas(compare, "a long, b long")
+
+
 def alike_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``line`` and ``group``: hashes of distinct lines that are like others, by group."""
 
@@ -152,11 +208,17 @@ def alike_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
         for batch in batches:
             yield batch.loc[similarity(batch["one"].tolist(), batch["other"].tolist()) >= least, ["a", "b"]]
 
-    pairs = stored(_candidates(docs), "line-pairs")
+    candidates = stored(_candidates(docs), "line-pairs")
+    pairs = candidates.where("not member").select("a", "b")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = stored(_line_texts(docs, wanted), "line-texts")
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b").select("a", "b", "one", "other")
-    return linked_classes(both.mapInPandas(verify, "a long, b long")).toDF("line", "group")
+    links = stored(both.mapInPandas(verify, "a long, b long"), "line-links")
+    classes = linked_classes(links).toDF("line", "group")
+    lines = texts.join(classes, "line", "left").select("line", F.coalesce("group", "line").alias("class"), "content")
+    members = candidates.where("member").select(F.col("a").alias("key"), F.col("b").alias("line"))
+    more = stored(_links_between(members, lines, least), "more-line-links")
+    return classes if more.isEmpty() else linked_classes(links.unionByName(more)).toDF("line", "group")
 
 
 def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
