@@ -3,7 +3,8 @@
 Vectors are dealt to the cells of a spherical k-means fit on a bounded sample. A vector
 also visits every other cell in which a partner could live: partners are at most
 ``sqrt(2 - 2 t)`` apart, so only cells whose border is nearer than that count, and no pair
-is lost. Cosines are then matrix products of blocks inside a cell.
+is lost. Large cells are cut into blocks, each pair of blocks is compared in a task of its
+own by matrix products, and counts are added up.
 
 Vectors within half the threshold angle of their centre all link with one another. They
 are that cell's core: it is counted, not compared, so a mass of near copies costs no more
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeweave.llm.classes import linked_classes
@@ -55,6 +56,34 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(good & F.exists("embedding", lambda x: x != 0))
 
 
+def block_pairs(dealt: DataFrame, limit: float, most: int) -> DataFrame:
+    """The rows of each cell in pairs of blocks (``one``, ``other``) of about ``most`` rows or fewer.
+
+    Vectors outside the core meet one another. The core only meets vectors at its rim, those
+    with a cosine of ``limit`` or more to the centre (``with_core``). ``first`` marks the rows
+    of block ``one``.
+    """
+    rim = ~F.col("core") & (F.col("to_centre") >= limit)
+    sizes = dealt.groupBy("cell").agg(
+        F.count_if(~F.col("core")).alias("_outer"), F.count_if("core").alias("_inner"), F.count_if(rim).alias("_rim")
+    )
+    rows = dealt.join(sizes, "cell")
+
+    def block(size: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.floor(F.col(size) / most) + 1)
+
+    def every(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col(size) / most)))
+
+    columns = ["cell", "with_core", "one", "other", "first", "vec_id", "home", "embedding"]
+    outer = rows.where("not core").withColumn("_own", block("_outer")).withColumn("_met", every("_outer"))
+    outer = outer.withColumns({"one": F.least("_own", "_met"), "other": F.greatest("_own", "_met"), "first": F.col("_own") <= F.col("_met")})
+    inner = rows.where("core and _rim > 0").withColumns({"one": block("_inner"), "first": F.lit(True)}).withColumn("other", every("_rim"))
+    rims = rows.where(rim & (F.col("_inner") > 0)).withColumns({"other": block("_rim"), "first": F.lit(False)}).withColumn("one", every("_inner"))
+    outer, inner, rims = (df.withColumn("with_core", F.lit(i > 0)).select(columns) for i, df in enumerate((outer, inner, rims)))
+    return outer.unionByName(inner).unionByName(rims)
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95, cell_rows: int = 4000, sample: int = 20_000, block: int = 1024) -> DataFrame:
     """Links between ``vectors`` (``vec_id``, ``embedding``) with a cosine of ``threshold`` or more.
 
@@ -100,37 +129,34 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, cell_rows: int = 4
     cores = dealt.where("core").groupBy("cell").agg(F.count("*").alias("size"), F.min("vec_id").alias("first"))
     in_core = dealt.where("core").join(cores, "cell").select("vec_id", (F.col("size") - 1).alias("n_links"), F.col("first").alias("near"))
 
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        """Links of the cell's own vectors with all in it, but for those within its core."""
-        cell = cell.sort_values("vec_id")
-        ids, core, home = cell["vec_id"].to_numpy(), cell["core"].to_numpy(), cell["home"].to_numpy()
-        points = np.stack(cell["embedding"].to_numpy())
+    def compare(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+        """Links between two blocks, or within one, counted for the cell's own vectors."""
+        _, with_core, first_block, second_block = key
+        ids, home, first = (pair[c].to_numpy() for c in ("vec_id", "home", "first"))
+        points = np.stack(pair["embedding"].to_numpy())
         links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        outer = np.flatnonzero(~core)
-        inner = np.flatnonzero(core)
-        rim = outer[cell["to_centre"].to_numpy()[outer] >= limit]
-        for one, other in ((outer, outer), (inner, rim), (rim, inner)):
-            for start in range(0, len(one), block):
-                mine = one[start : start + block]
-                mine = mine[home[mine]]
-                for at in range(0, len(other), 8 * block):
-                    others = other[at : at + 8 * block]
-                    row, column = np.nonzero(points[mine] @ points[others].T >= threshold)
-                    row, column = mine[row], others[column]
-                    row, column = row[row != column], column[row != column]
-                    links += np.bincount(row, minlength=len(ids))
-                    while len(row) and (label[row] != label[column]).any():
-                        low = np.minimum(label[row], label[column])
-                        np.minimum.at(label, row, low)
-                        np.minimum.at(label, column, low)
-                        label = label[label]
+        within = not with_core and first_block == second_block
+        one, other = np.flatnonzero(first), np.flatnonzero(first if within else ~first)
+        others = points[other].T
+        for start in range(0, len(one), block):
+            mine = one[start : start + block]
+            row, column = np.nonzero(points[mine] @ others >= threshold)
+            row, column = mine[row], other[column]
+            row, column = row[row != column], column[row != column]
+            links += np.bincount(row, minlength=len(ids))
+            if not within:
+                links += np.bincount(column, minlength=len(ids))
+            while len(row) and (label[row] != label[column]).any():
+                low = np.minimum(label[row], label[column])
+                np.minimum.at(label, row, low)
+                np.minimum.at(label, column, low)
+                label = label[label]
+        links[~home] = 0
         found = (links > 0) | (label != np.arange(len(ids)))
         return pd.DataFrame({"vec_id": ids[found], "n_links": links[found], "near": ids[label[found]]})
 
-    # A core takes part in the comparison only if another vector lies at its rim.
-    rims = dealt.where(~F.col("core") & (F.col("to_centre") >= limit)).select("cell").distinct()
-    compared = dealt.where("not core").unionByName(dealt.where("core").join(rims, "cell", "left_semi"))
-    compared = compared.groupBy("cell").applyInPandas(compare, _FOUND)
+    pairs = block_pairs(dealt, limit, 2 * cell_rows)
+    compared = pairs.groupBy("cell", "with_core", "one", "other").applyInPandas(compare, _FOUND)
     found = stored(in_core.unionByName(compared), "vector-links")
     components = linked_classes(found.select("vec_id", "near"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
