@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeweave.llm.archives import read_archives, write_archives
 from timeweave.llm.digests import edit_report, entropy_ranks
 from timeweave.llm.grammar import read_token_shards, write_token_shards
 from timeweave.llm.lines import drop_repeated_lines
@@ -114,3 +115,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = (count(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS))
     return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All web pages written as WARC archives and read back, with every digest checked."""
+    found = read_archives(write_archives(read(spark, sf_dir, "pages"), new_path(spark, "archives")), payloads=False)
+    digest = F.when(F.col("intact"), F.col("payload_digest")).otherwise(F.raise_error(F.lit("a record does not match its digest")))
+    pages = found.where(F.col("record_type").isin("response", "revisit"))
+    return pages.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
