@@ -28,6 +28,7 @@ from timeweave.plans.run import change_report
 from timeweave.plans.run import reconcile_all as run_all
 from timeweave.plans.run import run_metrics as metrics_of
 from timeweave.plans.transplants import CLUSTERED_COLUMNS, TransplantJob
+from timeweave.plans.updates import bring_up_to_date
 from timeweave.session import computed_once, work_dir
 from timeweave.sinks import changes as change_sinks
 from timeweave.sinks.audit import write_quarantine
@@ -494,6 +495,12 @@ def _both_survivors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     return episodes.survivors, TransplantJob(t, episodes.crosswalk).survivors
 
 
+def timeline_changes_since(spark: SparkSession, base: str, since: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """What feed messages created at or after ``since`` changed in the reconciled timeline,
+    which is brought up to date and stored for the next run."""
+    return bring_up_to_date(spark, Tables(spark, base), dataset_root(spark, base), since)
+
+
 def patient_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Reconciled treatments and transplants of every patient, numbered in order."""
     return histories.patient_timeline(*_both_survivors(spark, base))

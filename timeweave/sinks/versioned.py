@@ -8,8 +8,9 @@ by readers and writers alike (it is never reused, so nothing has to be deleted).
 
 Version folders are named ``version-<number>-<fingerprint>``, where the fingerprint is
 computed from the base table and the change set. Writing the same change set onto the
-same base again finds the committed version with that fingerprint and returns it, so a
-completed job can be rerun without changing anything.
+same base again finds that the latest version has that fingerprint and returns it, so a
+completed job can be rerun without changing anything. An older version with the same
+fingerprint is not reused, since readers take the latest one.
 """
 
 from __future__ import annotations
@@ -63,6 +64,12 @@ def latest_version(spark: SparkSession, root: str) -> Version | None:
     return committed[-1] if committed else None
 
 
+def find_version(spark: SparkSession, root: str, fingerprint: str) -> Version | None:
+    """The newest committed version with ``fingerprint``, or None."""
+    found = [v for v in list_versions(spark, root) if v.committed and v.fingerprint == fingerprint]
+    return found[-1] if found else None
+
+
 def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """Read the newest committed version of a versioned table."""
     version = latest_version(spark, root)
@@ -86,14 +93,13 @@ def content_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) ->
 def commit_version(spark: SparkSession, root: str, frame: DataFrame, fingerprint: str) -> Version:
     """Write ``frame`` as the next version of the table at ``root``.
 
-    Returns the existing version when one with the same fingerprint is committed. A
-    folder left by a stopped attempt is skipped and a fresh attempt folder is used.
+    Returns the latest version when it has the same fingerprint. A folder left by a
+    stopped attempt is skipped and a fresh attempt folder is used.
     """
     versions = list_versions(spark, root)
-    for v in versions:
-        if v.committed and v.fingerprint == fingerprint:
-            return v
     committed = [v for v in versions if v.committed]
+    if committed and committed[-1].fingerprint == fingerprint:
+        return committed[-1]
     number = (committed[-1].number + 1) if committed else 1
     taken = {v.path.rstrip("/").rsplit("/", 1)[-1] for v in versions}
     name = f"version-{number:08d}-{fingerprint}"
