@@ -3,6 +3,7 @@ their checkpoint after a stop."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import uuid
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from timeweave.plans.episodes import EpisodeJob
 from timeweave.plans.transplants import TransplantJob
+from timeweave.sinks.keyed import KeyedTable
 from timeweave.sources.tables import Tables
+from timeweave.streaming.incremental import refresh_keys
 from timeweave.streaming.jobs import (
     dedup_transplant_stream,
     merge_feed_stream,
     read_stream,
+    streaming_transplant_dedup,
     validate_feed_stream,
 )
 
@@ -52,6 +56,34 @@ def test_feed_merge_stream_equals_batch_and_resumes(spark, data_dir):
     assert _same(resumed, EpisodeJob(tables).feed_merged)
 
 
+def test_a_batch_leaves_other_parts_alone_and_a_replay_changes_nothing(spark, tmp_path):
+    schema = "patient string, day int"
+    rows, latest = (KeyedTable(spark, str(tmp_path / name), schema, ["patient"], parts=16) for name in ("rows", "latest"))
+
+    def apply(batch_id, *values):
+        batch = spark.createDataFrame(values, schema)
+        refresh_keys(batch, batch_id, rows, latest, lambda touched: touched.groupBy("patient").agg(F.max("day").alias("day")))
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{tmp_path}/*/rows/**/*.parquet", recursive=True)}
+
+    apply(0, *[(str(i), i) for i in range(50)], (None, 1))
+    first = latest.read().collect()
+    files = apply(1, ("7", 90), (None, 3), ("8", 0))
+    assert apply(1, ("7", 90), (None, 3), ("8", 0)) == files
+    assert {f: t for f, t in files.items() if f in apply(2, ("7", 91))} == files
+    want = {(r.patient, r.day) for r in first} - {("7", 7), (None, 1)} | {("7", 91), (None, 3)}
+    assert {tuple(r) for r in latest.read().collect()} == want and latest.read().count() == 51
+    newest = [f for f in glob.glob(f"{tmp_path}/latest/rows/**/*.parquet", recursive=True) if f not in files]
+    assert len({f.split("_part=")[1].split("/")[0] for f in newest}) == 1
+
+
+def test_registered_stream_resumes(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "odd")
+    first = streaming_transplant_dedup(spark, base, str(tmp_path)).collect()
+    again = streaming_transplant_dedup(spark, base, str(tmp_path))
+    assert sorted(map(str, again.collect())) == sorted(map(str, first)) != []
+    assert len(glob.glob(f"{tmp_path}/checkpoint/commits/[0-9]*")) == 1
+
+
 def test_transplant_dedup_stream_equals_batch(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     tables = Tables(spark, base)

@@ -1,21 +1,22 @@
 """Keeping a per-key result current while its input arrives in micro-batches.
 
-Each micro-batch (``foreachBatch``) appends its rows to a batch store, finds the keys
-it touches, recomputes the result for those keys only from every stored row of those
-keys, and commits a new version of the result table in which the other keys are
-carried over unchanged. A late row therefore re-clusters its whole key, however old
-the rows it joins. Commits are keyed by batch id, so a batch replayed after a restart
-from the stream checkpoint finds its work already done: no row is lost or repeated.
+Each micro-batch (``foreachBatch``) adds its rows to a keyed table, finds the keys it
+touches and recomputes the result for those keys from every stored row of theirs. Rows and
+results are dealt to parts by key: a batch reads and writes only the parts its keys lie in,
+and the files of all others stay as they are. A late row therefore re-clusters its whole
+key, however old the rows it joins. Writes are named after the batch, so one replayed after
+a restart from the stream checkpoint finds its work done: no row is lost or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeweave.sinks.versioned import BatchStore, commit_version, read_latest
+from timeweave.session import computed_once
+from timeweave.sinks.keyed import KeyedTable
 
 
 def _null_safe_filter(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,28 +25,18 @@ def _null_safe_filter(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
     return rows.join(renamed, cond, how)
 
 
-def refresh_keys(
-    spark: SparkSession,
-    batch_rows: DataFrame,
-    batch_id: int,
-    store: BatchStore,
-    result_root: str,
-    result_schema: str,
-    keys: Sequence[str],
-    recompute: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Apply one micro-batch: store its rows and recompute the keys it touches."""
-    keys = list(keys)
-    store.write(batch_rows, batch_id)
-    affected = batch_rows.select(*keys).distinct()
-    touched_rows = _null_safe_filter(store.read(), affected, keys, "left_semi")
-    fresh = recompute(touched_rows)
-    previous = read_latest(spark, result_root, result_schema)
-    if previous is None:
-        result = fresh
-    else:
-        result = _null_safe_filter(previous, affected, keys, "left_anti").unionByName(fresh.select(*previous.columns))
-    commit_version(spark, result_root, result, f"{batch_id:012x}")
+def refresh_keys(batch_rows: DataFrame, batch_id: int, store: KeyedTable, result: KeyedTable, recompute: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply one micro-batch: store its rows and recompute the keys it touches.
+
+    ``store`` and ``result`` have the same keys and number of parts.
+    """
+    name, keys = f"{batch_id:012x}", store.keys
+    store.write(batch_rows, name)
+    touched = computed_once(store.read(added_by=name).select(*keys).distinct())
+    parts = store.parts_of(touched)
+    fresh = recompute(_null_safe_filter(store.read(parts=parts), touched, keys, "left_semi"))
+    others = _null_safe_filter(result.read(parts=parts), touched, keys, "left_anti")
+    result.write(others.unionByName(fresh.select(*others.columns)), name, parts)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:

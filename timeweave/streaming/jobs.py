@@ -21,7 +21,7 @@ from timeweave.operators.quality import QUARANTINE_SCHEMA, record_map
 from timeweave.plans.episodes import EPISODE_KEY, merge_episodes
 from timeweave.plans.transplants import HARMONIZED_COLUMNS, TRANSPLANT_KEY, chain_national_transplants, earliest_in_chain
 from timeweave.schemas import EPISODE_SCHEMA, SOURCE_SCHEMAS
-from timeweave.sinks.audit import new_run_dir
+from timeweave.sinks.keyed import KeyedTable
 from timeweave.sinks.versioned import BatchStore, commit_version, read_latest
 from timeweave.sources import extracts
 from timeweave.sources.lookups import modality_code_lookup, satellite_lookup, unit_id_lookup
@@ -80,21 +80,18 @@ def merge_feed_stream(
     satellites = satellite_lookup(tables.code_maps)
     units = unit_id_lookup(tables.unit_groups)
     people = tables.feed_numbers
-    harmonized_store = BatchStore(spark, f"{root}/harmonized", EPISODE_SCHEMA)
+    harmonized_rows = KeyedTable(spark, f"{root}/harmonized", EPISODE_SCHEMA, EPISODE_KEY)
+    merged = KeyedTable(spark, f"{root}/merged", EPISODE_SCHEMA, EPISODE_KEY)
     quarantine = BatchStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, rejects = extracts.extract_feed_episodes(batch, people, crosswalk)
         quarantine.write(rejects, batch_id)
         harmonized = harmonize_feed_episodes(rows, crosswalk, codes, satellites, units)
-        refresh_keys(
-            spark, harmonized, batch_id, harmonized_store, f"{root}/merged", EPISODE_SCHEMA, EPISODE_KEY,
-            lambda touched: merge_episodes(touched, days=days),
-        )
+        refresh_keys(harmonized, batch_id, harmonized_rows, merged, lambda touched: merge_episodes(touched, days=days))
 
     run_available(stream, f"{root}/checkpoint", handle)
-    merged = read_latest(spark, f"{root}/merged", EPISODE_SCHEMA)
-    return merged if merged is not None else spark.createDataFrame([], EPISODE_SCHEMA)
+    return merged.read()
 
 
 def dedup_transplant_stream(spark: SparkSession, tables: Tables, stream: DataFrame, root: str, days: int = 5) -> DataFrame:
@@ -103,19 +100,16 @@ def dedup_transplant_stream(spark: SparkSession, tables: Tables, stream: DataFra
     crosswalk = _persisted_crosswalk(spark, tables, f"{root}/static")
     hospitals = unit_id_lookup(tables.unit_groups, hospitals_only=True)
     sites = tables.transplant_sites
-    store = BatchStore(spark, f"{root}/harmonized", HARMONIZED_TRANSPLANT_SCHEMA)
+    records = KeyedTable(spark, f"{root}/harmonized", HARMONIZED_TRANSPLANT_SCHEMA, TRANSPLANT_KEY)
+    earliest = KeyedTable(spark, f"{root}/earliest", EARLIEST_SCHEMA, TRANSPLANT_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = extracts.extract_national_transplants(batch, sites, crosswalk)
         harmonized = harmonize_national_transplants(rows, crosswalk, hospitals).select(*HARMONIZED_COLUMNS)
-        refresh_keys(
-            spark, harmonized, batch_id, store, f"{root}/earliest", EARLIEST_SCHEMA, TRANSPLANT_KEY,
-            lambda touched: earliest_in_chain(chain_national_transplants(touched, days)),
-        )
+        refresh_keys(harmonized, batch_id, records, earliest, lambda touched: earliest_in_chain(chain_national_transplants(touched, days)))
 
     run_available(stream, f"{root}/checkpoint", handle)
-    result = read_latest(spark, f"{root}/earliest", EARLIEST_SCHEMA)
-    return result if result is not None else spark.createDataFrame([], EARLIEST_SCHEMA)
+    return earliest.read()
 
 
 def feed_rule_flags(rows: DataFrame) -> DataFrame:
@@ -174,27 +168,29 @@ def validate_feed_stream(spark: SparkSession, stream: DataFrame, root: str) -> D
 
 
 def _stream_root(spark: SparkSession, base: str, name: str) -> str:
-    """A new stream run folder: each call streams the whole source from its start.
+    """Where a stream over ``base`` keeps its progress and results, so that the next call
+    continues where the last one stopped."""
+    return f"{dataset_root(spark, base)}/streams/{name}"
 
-    Resuming an interrupted stream is done by calling the ``*_stream`` functions again
-    with the same root, which restarts from that root's checkpoint.
-    """
-    return new_run_dir(f"{dataset_root(spark, base)}/streams/{name}")
 
+def streaming_feed_merge(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merged feed episodes maintained from the feed treatments read as a stream.
 
-def streaming_feed_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merged feed episodes maintained from the feed treatments read as a stream."""
+    Each call takes in what has arrived since the last one with the same ``root``.
+    """
     stream = read_stream(spark, base, "feed_treatments")
-    return merge_feed_stream(spark, Tables(spark, base), stream, _stream_root(spark, base, "feed_merge"))
+    return merge_feed_stream(spark, Tables(spark, base), stream, root or _stream_root(spark, base, "feed_merge"))
 
 
-def streaming_transplant_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Earliest national transplant per chain, maintained from a stream of records."""
+def streaming_transplant_dedup(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Earliest national transplant per chain, maintained from a stream of records; see
+    ``streaming_feed_merge`` for ``root``."""
     stream = read_stream(spark, base, "national_transplants")
-    return dedup_transplant_stream(spark, Tables(spark, base), stream, _stream_root(spark, base, "transplant_dedup"))
+    return dedup_transplant_stream(spark, Tables(spark, base), stream, root or _stream_root(spark, base, "transplant_dedup"))
 
 
-def streaming_feed_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Running violation counts per rule over feed treatments read as a stream."""
+def streaming_feed_validation(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Running violation counts per rule over feed treatments read as a stream; see
+    ``streaming_feed_merge`` for ``root``."""
     stream = read_stream(spark, base, "feed_treatments")
-    return validate_feed_stream(spark, stream, _stream_root(spark, base, "feed_validation"))
+    return validate_feed_stream(spark, stream, root or _stream_root(spark, base, "feed_validation"))
