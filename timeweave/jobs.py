@@ -541,11 +541,11 @@ def stage_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 def probabilistic_identity_match(spark: SparkSession, base: str) -> DataFrame:
     """National registrations linked to target patients by a learned match score over
-    their numbers, allowing missing numbers and one-keystroke typos."""
+    their numbers and birth dates, allowing missing values and one-keystroke typos."""
     from timeweave.operators.matching import probabilistic_identity_match as match
 
     t = Tables(spark, base)
-    return match(t.target_numbers, t.feed_numbers, t.national_patients)
+    return match(t.target_numbers, t.feed_numbers, t.national_patients, t.target_people, t.national_details)
 
 
 def suggest_code_mappings(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,9 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "national_patients": (
         "rr_no bigint, nhs_no string, chi_no string, hsc_no string"
     ),
+    "national_details": (
+        "rr_no bigint, date_of_birth date, refused_number string"
+    ),
     "feed_numbers": (
         "pid string, ukrdcid string, patientid string, organization string"
     ),
