@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from timeweave import jobs
 from timeweave.operators.quality import ValidationError, split_rejects
 from timeweave.plans.episodes import EpisodeJob
 from timeweave.plans.run import change_report, reconcile_all
+from timeweave.plans.transplants import TransplantJob
 from timeweave.sinks.changes import apply_episode_changes
-from timeweave.sinks.versioned import BatchStore, content_fingerprint, list_versions, read_latest
+from timeweave.sinks.versioned import BatchStore, commit_version, content_fingerprint, list_versions, read_latest
 from timeweave.sources.tables import Tables
 
 
@@ -141,3 +144,49 @@ def test_a_broken_blocking_rule_stops_the_run_before_any_write(spark, data_dir,
     with pytest.raises(ValidationError, match="label_allowed"):
         reconcile_all(spark, tables, _fresh("runs-"), True, roots)
     assert not any(list_versions(spark, root) for root in roots.values())
+
+
+def test_readers_see_a_table_written_again_after_another(spark):
+    a, b = (spark.createDataFrame([(v,)], "x int") for v in (1, 2))
+    root = _fresh("table-")
+    paths = [commit_version(spark, root, df, content_fingerprint(df)).path for df in (a, b, b, a)]
+    assert read_latest(spark, root).first()["x"] == 1 and len(set(paths)) == 3
+
+
+@pytest.mark.parametrize(("job", "table"), [("reconcile_episodes", "target_episodes"), ("reconcile_transplants", "target_transplants")])
+def test_a_single_job_keeps_rejects_and_metrics_when_it_commits(spark, data_dir, job, table):
+    base = os.path.join(data_dir, "odd")
+    run = getattr(jobs, job)
+    changes = run(spark, base, commit=True)
+    assert changes.exceptAll(run(spark, base)).count() == run(spark, base).exceptAll(changes).count() == 0
+    root = jobs.dataset_root(spark, base)
+    latest = max(glob.glob(f"{root.removeprefix('file:')}/runs/run-*"), key=os.path.getmtime)
+    metrics = {(r["stage"], r["label"]): r["rows"] for r in spark.read.parquet(f"{latest}/_metrics").collect()}
+    kept = spark.read.parquet(f"{latest}/*/rejected/*")
+    assert metrics["changes", "all"] == changes.count() > 0
+    assert metrics["issues", "quarantine_not_empty"] == kept.where("reason is not null and record is not null").count() > 0
+    assert read_latest(spark, f"{root}/tables/{table}").count() > spark.read.parquet(f"{base}/{table}.parquet").count()
+
+
+def test_a_single_job_stops_before_it_writes(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr("timeweave.plans.run._persist_transplant_stages", lambda audit, job: job.__dict__.update(
+        changes=job.changes.withColumn("source_type", F.lit("nobody"))
+    ))
+    with pytest.raises(ValidationError, match="label_allowed"):
+        jobs.reconcile_transplants(spark, base, commit=True)
+    assert read_latest(spark, f"{jobs.dataset_root(spark, base)}/tables/target_transplants") is None
+
+
+@pytest.mark.parametrize("name", ["target_episodes", "national_episodes", "target_transplants"])
+def test_extracts_keep_what_they_reject(spark, data_dir, name):
+    base = os.path.join(data_dir, "odd")
+    source = {"national_episodes": "national_treatments"}.get(name, name)
+    rows = getattr(jobs, f"extract_{name}")(spark, base)
+    folder = f"{jobs.dataset_root(spark, base).removeprefix('file:')}/quarantine"
+    kept = spark.read.parquet(max(glob.glob(f"{folder}/run-*/{source}"), key=os.path.getmtime))
+    want = Tables(spark, base)
+    job = TransplantJob(want) if name == "target_transplants" else EpisodeJob(want)
+    rejects = job.rejects.where(F.col("source_table") == source)
+    assert kept.count() == rejects.count() > 0 and rows.count() > 0
+    assert {r.reason for r in kept.collect()} <= {"start_null", "label_unknown", "patient_null"}

@@ -24,14 +24,13 @@ from timeweave.operators.harmonize import recode_unit_chain as unit_chain_report
 from timeweave.operators.quality import label_unknown, violation_counts
 from timeweave.plans import histories, reports
 from timeweave.plans.episodes import EpisodeJob, merge_episodes
-from timeweave.plans.run import change_report
+from timeweave.plans.run import RunResult, change_report
 from timeweave.plans.run import reconcile_all as run_all
-from timeweave.plans.run import run_metrics as metrics_of
 from timeweave.plans.transplants import CLUSTERED_COLUMNS, TransplantJob
 from timeweave.plans.updates import bring_up_to_date
 from timeweave.session import computed_once, work_dir
 from timeweave.sinks import changes as change_sinks
-from timeweave.sinks.audit import write_quarantine
+from timeweave.sinks.audit import new_run_dir, write_quarantine
 from timeweave.sinks.versioned import commit_version, content_fingerprint
 from timeweave.sources import extracts, lookups
 from timeweave.sources.tables import Tables
@@ -192,26 +191,33 @@ def source_rank(spark: SparkSession, base: str) -> DataFrame:
 
 # Extracts and checks ---------------------------------------------------------------
 
+def _accepted(spark: SparkSession, base: str, name: str, extract: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The accepted rows of an extract, once its rejects are in the quarantine."""
+    rows, rejects = extract
+    write_quarantine(rejects, f"{new_run_dir(f'{dataset_root(spark, base)}/quarantine')}/{name}")
+    return rows
+
+
 def extract_target_episodes(spark: SparkSession, base: str) -> DataFrame:
-    """Stored target episodes in the common layout, rejects left out."""
-    return extracts.extract_target_episodes(Tables(spark, base).target_episodes)[0]
+    """Stored target episodes in the common layout, rejects quarantined."""
+    return _accepted(spark, base, "target_episodes", extracts.extract_target_episodes(Tables(spark, base).target_episodes))
 
 
 def extract_feed_episodes(spark: SparkSession, base: str) -> DataFrame:
-    """Feed treatments of linked people, bounds as dates, rejects left out."""
+    """Feed treatments of linked people, bounds as dates, rejects quarantined."""
     t = Tables(spark, base)
-    return extracts.extract_feed_episodes(t.feed_treatments, t.feed_numbers, _crosswalk(t))[0]
+    return _accepted(spark, base, "feed_treatments", extracts.extract_feed_episodes(t.feed_treatments, t.feed_numbers, computed_once(_crosswalk(t))))
 
 
 def extract_national_episodes(spark: SparkSession, base: str) -> DataFrame:
-    """National treatments of linked people, bounds as dates."""
+    """National treatments of linked people, bounds as dates, rejects quarantined."""
     t = Tables(spark, base)
-    return extracts.extract_national_episodes(t.national_treatments, _crosswalk(t))[0]
+    return _accepted(spark, base, "national_treatments", extracts.extract_national_episodes(t.national_treatments, computed_once(_crosswalk(t))))
 
 
 def extract_target_transplants(spark: SparkSession, base: str) -> DataFrame:
-    """Stored target transplants, rejects left out."""
-    return extracts.extract_target_transplants(Tables(spark, base).target_transplants)[0]
+    """Stored target transplants, rejects quarantined."""
+    return _accepted(spark, base, "target_transplants", extracts.extract_target_transplants(Tables(spark, base).target_transplants))
 
 
 def extract_national_transplants(spark: SparkSession, base: str) -> DataFrame:
@@ -332,13 +338,13 @@ def episode_changes(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_episodes(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
     """The whole episode job: the change set against the stored episodes.
 
-    With ``commit`` its inserts are written as a new version of the table as well.
+    Without ``commit`` nothing is written. With it the stages, rejected rows and metrics of
+    the run are saved and the inserts become a new version of the table, unless a blocking
+    check fails.
     """
-    t = Tables(spark, base)
-    changes = EpisodeJob(t).changes
     if commit:
-        change_sinks.apply_episode_changes(spark, _target_roots(spark, base)["target_episodes"], t.target_episodes, changes)
-    return changes
+        return _run(spark, base, commit, ["episodes"]).episode_changes
+    return EpisodeJob(Tables(spark, base)).changes
 
 
 def _target_roots(spark: SparkSession, base: str) -> dict[str, str]:
@@ -447,13 +453,11 @@ def transplant_changes(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_transplants(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
     """The whole transplant job: the change set against the stored transplants.
 
-    With ``commit`` it is written as a new version of the table as well.
+    ``commit`` saves and writes as in ``reconcile_episodes``, updates included.
     """
-    t = Tables(spark, base)
-    changes = TransplantJob(t).changes
     if commit:
-        change_sinks.apply_transplant_changes(spark, _target_roots(spark, base)["target_transplants"], t.target_transplants, changes)
-    return changes
+        return _run(spark, base, commit, ["transplants"]).transplant_changes
+    return TransplantJob(Tables(spark, base)).changes
 
 
 def apply_transplant_changes(spark: SparkSession, base: str, apply=("insert", "update")) -> DataFrame:
@@ -475,12 +479,13 @@ def undo_episode_run(spark: SparkSession, base: str, run_at: dt.datetime | None
     """The stored episodes without one run's changes (the latest run by default).
 
     They become the next version of the table. What led to it is saved beside it: the
-    changes made, and the ids that stay because a later run changed them as well.
+    changes made, in the layout of the log, and the ids that stay because a later run changed them as well.
     """
     log = Tables(spark, base).target_episode_log
     run_at = run_at or log.agg(F.max("run_at")).first()[0]
     states = computed_once(histories.without_run(log, run_at))
-    rows, changes = histories.remaining_episodes(states), histories.undoing_changes(states)
+    rows = histories.remaining_episodes(states)
+    changes = histories.undoing_changes(states, dt.datetime.now(), log.agg(F.max("change_id")).first()[0])
     root = _target_roots(spark, base)["target_episodes"]
     fingerprint = content_fingerprint(rows)
     commit_version(spark, f"{root}-undo-conflicts", states.where("conflict").select("present.*"), fingerprint)
@@ -518,25 +523,29 @@ def treatment_during_graft(spark: SparkSession, base: str, min_days: int = 30, a
 
 # Whole runs ------------------------------------------------------------------------
 
+def _run(spark: SparkSession, base: str, commit: bool = False, jobs=("episodes", "transplants")) -> RunResult:
+    return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit, _target_roots(spark, base), jobs)
+
+
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Row counts at every stage of both reconciliations."""
-    return metrics_of(Tables(spark, base))
+    """Row counts at every stage of both reconciliations, from a dry run."""
+    return _run(spark, base).metrics.where("job != 'identity' and label != 'changes_rejected'")
 
 
 def reconcile_all(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
     """Both reconciliations on one persisted crosswalk; returns the run metrics."""
-    return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit, _target_roots(spark, base)).metrics
+    return _run(spark, base, commit).metrics
 
 
 def commit_reconciliation(spark: SparkSession, base: str, commit: bool = False) -> DataFrame:
     """Both reconciliations, with what becomes of every change: written, only reported or
     rejected with a reason. Nothing is written to the target tables without ``commit``."""
-    return change_report(run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs", commit, _target_roots(spark, base)))
+    return change_report(_run(spark, base, commit))
 
 
 def stage_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Run both reconciliations, saving every stage; returns the snapshot manifest."""
-    return run_all(spark, Tables(spark, base), f"{dataset_root(spark, base)}/runs").manifest
+    return _run(spark, base).manifest
 
 
 def probabilistic_identity_match(spark: SparkSession, base: str) -> DataFrame:

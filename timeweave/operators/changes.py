@@ -39,12 +39,13 @@ def episode_changes(survivors: DataFrame, stored: DataFrame, null_safe: bool = F
     ``created_date``. Unchanged survivors give no row. ``stored`` is the extracted
     target table in the common layout.
     """
-    inserts = survivors.where(F.col("id").isNull()).select(F.lit("insert").alias("action"), *EPISODE_COLUMNS)
-    existing = _with_stored(survivors.where(F.col("id").isNotNull()), stored, EPISODE_COMPARED)
+    rows = _with_stored(survivors, stored, EPISODE_COMPARED)
+    is_new = F.col("id").isNull()
     changed = any_changed([(c, f"{c}_old") for c in EPISODE_COMPARED], null_safe)
-    updates = existing.where(changed).withColumn("created_date", F.col("created_date_old"))
-    updates = updates.select(F.lit("update").alias("action"), *EPISODE_COLUMNS)
-    return inserts.unionByName(updates)
+    action = F.when(is_new, "insert").when(changed, "update")
+    created = F.when(is_new, F.col("created_date")).otherwise(F.col("created_date_old"))
+    rows = rows.withColumn("action", action).where(F.col("action").isNotNull())
+    return rows.withColumn("created_date", created).select(*CHANGE_COLUMNS)
 
 
 def transplant_changes(survivors: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ from timeweave.operators.quality import label_unknown, split_rejects
 from timeweave.schemas import EPISODE_COLUMNS
 
 
+# Why a source row can be rejected.
+REJECT_REASONS = ("start_null", "patient_null", "label_unknown")
+
+
 def cohort_ids(crosswalk: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of one crosswalk column, as ``_cohort_id``."""
     return crosswalk.where(F.col(column).isNotNull()).select(F.col(column).alias("_cohort_id")).distinct()
