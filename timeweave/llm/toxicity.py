@@ -155,13 +155,18 @@ def build_index(examples: list[tuple[int, str, int]], max_terms: int = 8192, lea
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_chars: int = 20_000) -> NeighbourIndex:
     """An index of labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1).
 
-    Learns from at most ``max_examples`` documents of up to ``max_chars`` characters, chosen
-    by a hash of their id, so the index stays small whatever the corpus. Rows without a
-    label or text are no examples.
+    Learns from at most ``max_examples`` documents, chosen by a hash of their id, so the
+    index stays small whatever the corpus. Those without text or with more than ``max_chars``
+    characters are left out, and rows without a label are no examples. The ids are chosen
+    among the labels alone; only the texts of that short list are then looked up.
     """
+    place = F.xxhash64("doc_id")
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = docs.where(F.length("text").between(1, max_chars)).select("doc_id", "text").join(marked, "doc_id")
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).select(F.col("doc_id").cast("long"), "text", "toxic")
+    # About twice as many ids as needed pass the threshold, so few rows have to be sorted.
+    share = min(1.0, 2 * max_examples / max(labels.count(), 1))
+    chosen = marked.where(F.pmod(place, F.lit(1 << 20)) <= int(share * (1 << 20))).orderBy(place, "doc_id").limit(max_examples)
+    rows = docs.where(F.length("text").between(1, max_chars)).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.orderBy(place, "doc_id", "text").limit(max_examples).select(F.col("doc_id").cast("long"), "text", "toxic")
     return build_index([tuple(r) for r in rows.collect()])
 
 
