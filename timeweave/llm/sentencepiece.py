@@ -25,13 +25,17 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeweave.llm.storage import stored
+from timeweave.llm.tokens import slices, small_slices
 
 SPACE = "▁"
+#: Bytes of text that are encoded or decoded at once.
+SLICE = 1 << 20
 _WORD_START = re.compile(f"[^{SPACE}](?={SPACE})")
 _CHUNKS = "row long, doc_id long, chunk int, start int, until int, part string"
 #: A border state: a piece and how many of its characters lie before the border.
@@ -196,8 +200,10 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = 1 << 16) -> Data
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = lattice(model_file).model.encode(batch.column(1).to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            for at, texts in small_slices(batch.column(1), SLICE):
+                ids = lattice(model_file).model.encode(texts.to_pylist(), num_threads=1)
+                docs_of = batch.column(0).slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([docs_of, pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, task, row = lattice(model_file), TaskContext.get().partitionId() << 33, -1
@@ -243,7 +249,10 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = lattice(model_file).model.decode(batch.column(1).to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            for at, until in slices(sizes, SLICE // 4):
+                part = batch.slice(at, until - at)
+                texts = lattice(model_file).model.decode(part.column(1).to_pylist(), num_threads=1)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

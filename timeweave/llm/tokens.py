@@ -95,15 +95,19 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return flat[at]
 
 
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows whose ``sizes`` add up to about ``most``."""
+    ends, at = np.cumsum(sizes.astype(np.int64)), 0
+    while at < len(ends):
+        until = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield at, until
+        at = until
+
+
 def small_slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, pa.Array]]:
     """``texts`` in consecutive slices of about ``max_bytes``, each with its position."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < len(texts):
-        before = ends[at - 1] if at else 0
-        until = max(at + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+    for at, until in slices(pc.binary_length(texts).to_numpy(zero_copy_only=False), max_bytes):
         yield at, texts.slice(at, until - at)
-        at = until
 
 
 class WordEncoder:
