@@ -112,7 +112,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
     def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in small_slices(batch.column(0), 4 << 20):
+            for _, texts in small_slices(batch.column(0), 1 << 19):
                 lines, hashes = _distinct(texts)
                 if lines:
                     keys = band_keys(lines).view(np.int64).ravel()
