@@ -6,6 +6,7 @@ Python runs per row.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -153,3 +154,11 @@ def order_key(df: DataFrame, spec: Sequence[tuple[str, str, str]]) -> Column:
         value = c if direction == "asc" else _descending_value(c, types[name])
         fields += [flag.alias(f"n{i}"), value.alias(f"v{i}")]
     return F.struct(*fields)
+
+
+def keyed_hash(secret: str, text: ColumnOrName) -> Column:
+    """HMAC-SHA256 of ``text`` in lower-case hex, keyed with the SHA-256 of ``secret``."""
+    key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    message = F.sha2(F.concat(inner, F.encode(_col(text), "UTF-8")), 256)
+    return F.sha2(F.concat(outer, F.unhex(message)), 256)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from timeweave.operators.harmonize import recode_unit_chain as unit_chain_report
 from timeweave.operators.quality import label_unknown, violation_counts
 from timeweave.plans import histories, reports
 from timeweave.plans.episodes import EpisodeJob, merge_episodes
+from timeweave.plans.lineage import episode_lineage as trace_rows
 from timeweave.plans.run import RunResult, change_report
 from timeweave.plans.run import reconcile_all as run_all
 from timeweave.plans.transplants import CLUSTERED_COLUMNS, TransplantJob
@@ -287,6 +289,11 @@ def late_feed_arrivals(spark: SparkSession, base: str, lag_days: int = 365) -> D
     return reports.late_feed_arrivals(Tables(spark, base).feed_treatments, lag_days)
 
 
+def feed_completeness(spark: SparkSession, base: str, as_of: dt.date = histories.AS_OF, horizon: int = 120) -> DataFrame:
+    """Feed treatments per start month, with those still to be expected."""
+    return reports.feed_completeness(Tables(spark, base).feed_treatments, as_of, horizon)
+
+
 def approx_patients_per_unit(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct feed patients per unit and year."""
     return reports.patients_per_unit(Tables(spark, base).feed_treatments)
@@ -379,6 +386,11 @@ def episode_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.episode_comparison(EpisodeJob(Tables(spark, base)).combined)
 
 
+def episode_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """Every source row with the reconciled episode it ended in, or why it was left out."""
+    return trace_rows(EpisodeJob(Tables(spark, base)))
+
+
 def timeline_gaps(spark: SparkSession, base: str, min_days: int = 30) -> DataFrame:
     """Uncovered stretches in each patient's reconciled history."""
     return reports.timeline_gaps(EpisodeJob(Tables(spark, base)).survivors, min_days)
@@ -511,6 +523,21 @@ def patient_timeline(spark: SparkSession, base: str) -> DataFrame:
     return histories.patient_timeline(*_both_survivors(spark, base))
 
 
+def main_treatment_history(spark: SparkSession, base: str, as_of: dt.date = histories.AS_OF) -> DataFrame:
+    """One treatment for every day on which a patient was treated."""
+    return histories.main_treatment_history(EpisodeJob(Tables(spark, base)).survivors, as_of)
+
+
+def research_extract(spark: SparkSession, base: str, secret: str | None = None, min_group: int = 10) -> DataFrame:
+    """All patients' histories under pseudonyms, dates moved per patient.
+
+    Without a ``secret`` one is drawn for this call and kept nowhere, so that no later
+    extract can be linked to this one.
+    """
+    people = Tables(spark, base).target_people
+    return histories.research_extract(patient_timeline(spark, base), people, secret or secrets.token_hex(32), min_group)
+
+
 def graft_survival(spark: SparkSession, base: str, as_of: dt.date = histories.AS_OF) -> DataFrame:
     """How long reconciled transplants keep working, per donor kind."""
     return histories.graft_survival(TransplantJob(Tables(spark, base)).survivors, as_of)

@@ -30,6 +30,14 @@ def _with_stored(survivors: DataFrame, stored: DataFrame, columns) -> DataFrame:
     return survivors.join(old, survivors["id"] == old["_old_id"], "left").drop("_old_id")
 
 
+def with_action(survivors: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Survivors with their stored values (``_old`` columns) and the ``action`` they call
+    for: insert, update, or null for one that is stored as it is."""
+    rows = _with_stored(survivors, stored, EPISODE_COMPARED)
+    changed = any_changed([(c, f"{c}_old") for c in EPISODE_COMPARED], null_safe)
+    return rows.withColumn("action", F.when(F.col("id").isNull(), "insert").when(changed, "update"))
+
+
 def episode_changes(survivors: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
     """Inserts and updates of the stored episodes.
 
@@ -39,12 +47,8 @@ def episode_changes(survivors: DataFrame, stored: DataFrame, null_safe: bool = F
     ``created_date``. Unchanged survivors give no row. ``stored`` is the extracted
     target table in the common layout.
     """
-    rows = _with_stored(survivors, stored, EPISODE_COMPARED)
-    is_new = F.col("id").isNull()
-    changed = any_changed([(c, f"{c}_old") for c in EPISODE_COMPARED], null_safe)
-    action = F.when(is_new, "insert").when(changed, "update")
-    created = F.when(is_new, F.col("created_date")).otherwise(F.col("created_date_old"))
-    rows = rows.withColumn("action", action).where(F.col("action").isNotNull())
+    rows = with_action(survivors, stored, null_safe).where(F.col("action").isNotNull())
+    created = F.when(F.col("id").isNull(), F.col("created_date")).otherwise(F.col("created_date_old"))
     return rows.withColumn("created_date", created).select(*CHANGE_COLUMNS)
 
 

@@ -331,3 +331,34 @@ def episode_comparison(
     return result.select(
         "role", *EPISODE_KEY, "old_from_date", "old_to_date", "old_source_type", *COMPARISON_NEW_COLUMNS,
     )
+
+
+def feed_completeness(feed_treatments: DataFrame, as_of: dt.date = dt.date(2026, 6, 30), horizon: int = 120) -> DataFrame:
+    """Per start month, the feed treatments that arrived and how many to expect in the end.
+
+    The delay of a treatment is counted in calendar months from its start to its message. How
+    much earlier months grew from each delay to the next (chain ladder) tells how much a
+    month of a given age still grows. Treatments without both times, later than ``as_of`` or
+    delayed by more than ``horizon`` months are left out. Only the first step reads rows; all
+    others work on counts per month and delay.
+    """
+    def month_number(c):
+        return F.year(c) * 12 + F.month(c)
+
+    start, arrival = F.to_date("fromtime"), F.to_date("creation_date")
+    counted = feed_treatments.where((start <= F.lit(as_of)) & (arrival <= F.lit(as_of)))
+    delay = F.greatest(month_number(arrival) - month_number(start), F.lit(0))
+    counts = counted.groupBy(F.trunc(start, "month").alias("month"), delay.alias("delay")).agg(F.count("*").alias("n"))
+    age = F.least(F.lit(as_of.year * 12 + as_of.month) - month_number("month"), F.lit(horizon))
+    counts = counts.where(F.col("delay") <= horizon).withColumn("age", age)
+
+    # a count belongs to the totals of all delays from one before its own to the last its month has seen
+    seen = counts.withColumn("first", F.greatest(F.col("delay") - 1, F.lit(0))).where("first < age")
+    seen = seen.withColumn("step", F.explode(F.sequence("first", F.col("age") - 1)))
+    growth = seen.groupBy("step").agg((F.sum("n") / F.sum(F.when(F.col("delay") <= F.col("step"), F.col("n")))).alias("growth"))
+
+    months = counts.groupBy("month", "age").agg(F.sum("n").alias("arrived"))
+    steps = months.withColumn("step", F.explode_outer(F.when(F.col("age") < horizon, F.sequence("age", F.lit(horizon - 1)))))
+    factor = F.product(F.coalesce("growth", F.lit(1.0)))
+    expected = steps.join(growth, "step", "left").groupBy("month", "arrived").agg((F.col("arrived") * factor).alias("expected"))
+    return expected.select("month", "arrived", "expected", (F.col("arrived") / F.col("expected")).alias("completeness"))

@@ -785,6 +785,85 @@ common AS (
 SELECT * REPLACE (CAST(days AS INTEGER) AS days) FROM common WHERE days >= 30
 """
 
+EPISODE_LINEAGE = f"""
+WITH {_CHANGES},
+feed_people AS (SELECT pid, min(ukrdcid) AS feed_id FROM feed_numbers WHERE ukrdcid IS NOT NULL GROUP BY pid),
+registry_rows AS (
+  SELECT 'feed' AS source, t.id AS source_id, l.target_id AS patient_id, t.admitreasoncode AS code,
+    CAST(t.fromtime AS DATE) AS from_date, CAST(t.totime AS DATE) AS to_date
+  FROM feed_treatments t LEFT JOIN feed_people p ON t.pid = p.pid
+  LEFT JOIN (SELECT feed_id, min(target_id) AS target_id FROM crosswalk GROUP BY feed_id) l ON p.feed_id = l.feed_id
+  UNION ALL
+  SELECT 'national', CAST(t.rr_no AS VARCHAR), l.target_id, t.treatment_modality, CAST(t.date_start AS DATE), CAST(t.date_end AS DATE)
+  FROM national_treatments t
+  LEFT JOIN (SELECT national_id, min(target_id) AS target_id FROM crosswalk GROUP BY national_id) l ON t.rr_no = l.national_id
+),
+merged_ranges AS (
+  SELECT DISTINCT 'feed' AS source, patient_id, modality, from_date, to_date, env_from, env_to FROM feed_merged_w
+  UNION ALL
+  SELECT DISTINCT 'national', patient_id, modality, from_date, to_date, env_from, env_to FROM national_merged_w
+),
+traced AS (
+  SELECT 'target' AS source, id AS source_id, from_date AS start_date,
+    CASE WHEN from_date IS NULL THEN 'start_null' WHEN {_LABEL_BAD} THEN 'label_unknown' END AS reason,
+    CAST(patient_id AS VARCHAR) AS patient_id, CAST(modality AS VARCHAR) AS modality, from_date, to_date
+  FROM target_episodes
+  UNION ALL
+  SELECT r.source, r.source_id, r.from_date,
+    CASE WHEN r.patient_id IS NULL THEN 'unlinked' WHEN r.from_date IS NULL THEN 'start_null' WHEN r.code IS NULL THEN 'modality_null' END,
+    r.patient_id, c.equiv_modality, m.env_from, m.env_to
+  FROM registry_rows r LEFT JOIN codes c ON r.code = c.registry_code
+  LEFT JOIN merged_ranges m ON r.source = m.source AND r.patient_id = m.patient_id AND r.from_date = m.from_date
+    AND r.to_date IS NOT DISTINCT FROM m.to_date AND c.equiv_modality IS NOT DISTINCT FROM m.modality
+),
+clusters AS (SELECT DISTINCT patient_id, modality, from_date, to_date, group_id FROM combined)
+SELECT t.source, t.source_id, t.start_date,
+  coalesce(t.reason, CASE WHEN s.id IS NULL THEN 'insert' WHEN s.id IN (SELECT id FROM changes WHERE action = 'update') THEN 'update' ELSE 'unchanged' END) AS outcome,
+  s.id AS episode_id, s.patient_id, s.modality, s.from_date, s.to_date
+FROM traced t
+LEFT JOIN clusters c ON t.reason IS NULL AND t.patient_id = c.patient_id AND t.modality IS NOT DISTINCT FROM c.modality
+  AND t.from_date = c.from_date AND t.to_date IS NOT DISTINCT FROM c.to_date
+LEFT JOIN survivors s ON c.patient_id = s.patient_id AND c.modality IS NOT DISTINCT FROM s.modality AND c.group_id = s.group_id
+"""
+
+# Every treated day on its own, then runs of days with one modality.
+MAIN_TREATMENT_HISTORY = f"""
+WITH {_COMBINED},
+treated_days AS (
+  SELECT patient_id, modality, from_date, {_rank('source_type')} AS trust,
+    CAST(unnest(range(from_date, least(coalesce(to_date, DATE '2026-06-30'), DATE '2026-06-30') + 1, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM survivors WHERE patient_id IS NOT NULL
+),
+main_days AS (
+  SELECT patient_id, modality, day FROM treated_days
+  QUALIFY row_number() OVER (PARTITION BY patient_id, day ORDER BY from_date DESC, trust DESC, modality ASC NULLS LAST) = 1
+),
+numbered AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY patient_id, modality ORDER BY day) AS INTEGER) AS run FROM main_days
+)
+SELECT patient_id, modality, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INTEGER) AS days
+FROM numbered GROUP BY patient_id, modality, run
+"""
+
+FEED_COMPLETENESS = """
+WITH arrivals AS (
+  SELECT CAST(date_trunc('month', fromtime) AS DATE) AS month,
+    greatest(date_diff('month', CAST(fromtime AS DATE), CAST(creation_date AS DATE)), 0) AS delay,
+    least(date_diff('month', CAST(fromtime AS DATE), DATE '2026-06-30'), 120) AS age
+  FROM feed_treatments
+  WHERE CAST(fromtime AS DATE) <= DATE '2026-06-30' AND CAST(creation_date AS DATE) <= DATE '2026-06-30'
+),
+steps AS (SELECT unnest(range(0, 120)) AS step),
+growth AS (
+  SELECT step, CASE WHEN count(a.month) FILTER (delay <= step) = 0 THEN 1
+    ELSE count(*) FILTER (delay <= step + 1) / count(*) FILTER (delay <= step) END AS growth
+  FROM steps LEFT JOIN (SELECT * FROM arrivals WHERE delay <= 120) a ON a.age > step GROUP BY step
+),
+months AS (SELECT month, age, count(*) AS arrived FROM arrivals WHERE delay <= 120 GROUP BY month, age)
+SELECT month, arrived, arrived * coalesce(product(growth), 1) AS expected, 1 / coalesce(product(growth), 1) AS completeness
+FROM months LEFT JOIN growth ON step >= age GROUP BY month, arrived
+"""
+
 ALL: dict[str, str] = {
     "modality_code_lookup": MODALITY_CODE_LOOKUP,
     "satellite_lookup": SATELLITE_LOOKUP,
@@ -833,6 +912,9 @@ ALL: dict[str, str] = {
     "episode_history_as_of": EPISODE_HISTORY_AS_OF,
     "undo_episode_run": UNDO_EPISODE_RUN,
     "patient_timeline": PATIENT_TIMELINE,
+    "episode_lineage": EPISODE_LINEAGE,
+    "main_treatment_history": MAIN_TREATMENT_HISTORY,
+    "feed_completeness": FEED_COMPLETENESS,
     "graft_survival": GRAFT_SURVIVAL,
     "treatment_during_graft": TREATMENT_DURING_GRAFT,
     "harmonize_national_transplants": HARMONIZE_NATIONAL_TRANSPLANTS,
