@@ -20,7 +20,6 @@ def library_ids(path, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -34,6 +33,15 @@ def test_ids_equal_those_of_whole_texts(vocabulary, file, spaces):
     assert found == library_ids(vocabulary(file.replace("tiktoken", "json")), texts)
 
 
+@pytest.mark.parametrize(("file", "spaces", "token"), [("byte_bpe_50k.tiktoken", "joined", 50256), ("word_bpe_49k.json", "dropped", 49407)])
+def test_special_tokens_in_texts_keep_their_ids(vocabulary, file, spaces, token):
+    texts = ["one  <|endoftext|>  two", "<|endoftext|>", "a<|endoftext|><|endoftext|>b", "plain words"]  # made up
+    ids, counts = WordEncoder(vocabulary(file), spaces).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == library_ids(vocabulary(file.replace("tiktoken", "json")), texts)
+    assert [part.count(token) for part in found] == [1, 1, 2, 0]
+
+
 def test_packing_places_every_id_once_without_padding(odd_documents, vocabulary):
     rows = pack(odd_documents, vocabulary("byte_bpe_50k.tiktoken"), window=256).collect()
     texts = {r.doc_id: r.text for r in odd_documents.collect()}
