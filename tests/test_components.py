@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from timeweave.operators.components import connected_components, identity_components
 from timeweave.operators.identity import KIND_COLUMNS
 
@@ -56,6 +58,24 @@ def test_long_chain_converges_in_few_rounds(spark):
     assert got == _union_find(nodes, edges)
 
 
+def test_edges_shrink_from_round_to_round(spark):
+    # 400 people with four identifiers each in a row, made up for the test; most are done early
+    nodes = [f"p{i:03d}-{j}" for i in range(400) for j in range(4)]
+    edges = [(f"p{i:03d}-{j}", f"p{i:03d}-{j + 1}") for i in range(400) for j in range(3)]
+    sizes, kept = [], type(spark.range(0)).checkpoint
+
+    def counted(df, *args, **kwargs):
+        out = kept(df, *args, **kwargs)
+        sizes.append(out.count())
+        return out
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "checkpoint", counted)
+        got = _components(spark, nodes, edges)
+    assert got == {n: n[:5] + "0" for n in nodes}
+    assert sum(sizes) < 3 * len(nodes)
+
+
 def test_hub_and_isolated_nodes(spark):
     spokes = [f"s{i:03d}" for i in range(200)]
     nodes = ["lonely", *spokes]
