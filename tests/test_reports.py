@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import functools
 import os
 import random
@@ -124,3 +125,24 @@ def test_timeline_gaps_match_a_count_of_days(spark):
     for r in timeline_gaps(spark.createDataFrame(rows, "patient_id string, from_date date, to_date date"), 10).collect():
         found[r["patient_id"]].add((r["gap_start"], r["gap_end"], r["days"]))
     assert {p: found[p] for p in people} == {p: _gaps_by_day(ranges, 10) for p, ranges in people.items()}
+
+
+def test_modality_census_counts_a_patient_once_a_month(spark):
+    from timeweave.plans.reports import modality_census
+
+    rng = random.Random(5)
+    rows = [("nobody", "9", day(0), day(90))]  # made up; a row without a patient counts for nobody
+    for _ in range(300):
+        start = rng.randrange(700)
+        end = rng.choice([None, start + rng.randrange(200)])
+        rows.append((f"p{rng.randrange(25)}", str(rng.randrange(3)), day(start), None if end is None else day(end)))
+    survivors = spark.createDataFrame(rows, "patient_id string, modality string, from_date date, to_date date")
+    survivors = survivors.withColumn("patient_id", F.when(F.col("patient_id") != "nobody", F.col("patient_id")))
+    expected = collections.defaultdict(set)
+    months = [dt.date(year, month, 1) for year in range(2000, 2027) for month in range(1, 13) if (year, month) <= (2026, 6)]
+    for patient, modality, start, end in rows[1:]:
+        for month in months:
+            if start <= month and (end is None or end >= month):
+                expected[month, modality].add(patient)
+    got = {(r["month"], r["modality"]): r["patients"] for r in modality_census(survivors).collect()}
+    assert got == {key: len(patients) for key, patients in expected.items()}
