@@ -33,6 +33,18 @@ def test_ids_equal_those_of_whole_texts(vocabulary, file, spaces):
     assert found == library_ids(vocabulary(file.replace("tiktoken", "json")), texts)
 
 
+def test_latin_text_never_reaches_the_slower_library(vocabulary, monkeypatch):
+    from timeweave.llm import tokens
+
+    texts = ["It's 1,234.50 (or so)!!", "TITLE.\nÉtés d'où", "x", "", "漢字 and more", "we'll\tsee <b>"]  # made up
+    want, seen = library_ids(vocabulary("word_bpe_49k.json"), texts), []
+    flat = tokens._flat
+    monkeypatch.setattr(tokens, "_flat", lambda ids: seen.extend(ids) or flat(ids))
+    ids, counts = tokens.plain_encoder(vocabulary("word_bpe_49k.json"))(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+    assert seen == [want[4]]
+
+
 @pytest.mark.parametrize(("file", "spaces", "token"), [("byte_bpe_50k.tiktoken", "joined", 50256), ("word_bpe_49k.json", "dropped", 49407)])
 def test_special_tokens_in_texts_keep_their_ids(vocabulary, file, spaces, token):
     texts = ["one  <|endoftext|>  two", "<|endoftext|>", "a<|endoftext|><|endoftext|>b", "plain words"]  # made up
