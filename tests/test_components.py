@@ -76,6 +76,16 @@ def test_edges_shrink_from_round_to_round(spark):
     assert sum(sizes) < 3 * len(nodes)
 
 
+def test_a_star_is_merged_in_two_rounds(spark):
+    links = [(f"n{i:04}", "hub") for i in range(2000)]
+    found = connected_components(
+        spark.createDataFrame([(a,) for a, _ in links], "node string"),
+        spark.createDataFrame(links + [(b, a) for a, b in links], "src string, dst string"),
+        max_rounds=3,  # the last finds no edge left
+    )
+    assert found.where("component = 'hub'").count() == 2000
+
+
 def test_hub_and_isolated_nodes(spark):
     spokes = [f"s{i:03d}" for i in range(200)]
     nodes = ["lonely", *spokes]
